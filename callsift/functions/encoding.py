@@ -94,3 +94,42 @@ def decode_text(content: Column | str, encoding: Column | str, lossy: bool = Fal
         .when(encoding == UTF16, F.decode(content, "UTF-16"))
         .when(encoding == CP1252, cp1252_text(content, drop_undefined=lossy))
     )
+
+
+# Characters that are implausible in text: C0 controls other than tab, LF, VT, FF and
+# CR, DEL, the C1 controls, and the replacement character.
+_SUSPECT = r"[\x{0}-\x{8}\x{E}-\x{1F}\x{7F}-\x{9F}\x{FFFD}]"
+# UTF-8 read as a single-byte code page: a lead byte shown as 'Ã' or 'Â' followed by
+# a continuation byte shown as a Latin-1 symbol or a Windows-1252 punctuation mark.
+_MOJIBAKE = r"[ÃÂ][\x{A0}-\x{BF}" + CP1252_TO + r"]"
+
+
+def _chaos(text: Column) -> Column:
+    n = F.greatest(F.length(text), F.lit(1))
+    bad = F.length(text) - F.length(F.regexp_replace(text, _SUSPECT, ""))
+    moji = F.length(text) - F.length(F.regexp_replace(text, _MOJIBAKE, ""))
+    return (bad + moji).cast("double") / n
+
+
+def guess_encoding(content: Column | str) -> Column:
+    """Statistical guess: the candidate decoding with the least implausible text.
+
+    Candidates are UTF-8 (when the bytes are valid UTF-8), UTF-16 (when a byte-order
+    mark is present) and Windows-1252; each decoding is scored by its share of control,
+    replacement and mojibake characters. Returns ``struct(encoding, confidence)`` with
+    confidence = 1 - that share; NULL for no bytes. Ties prefer UTF-8, then UTF-16.
+    """
+    content = _col(content)
+    raw = content.cast("string")
+    has_bom16 = F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
+    scores = [
+        (UTF8, F.when(F.is_valid_utf8(raw), _chaos(F.regexp_replace(raw, "^﻿", "")))),
+        (UTF16, F.when(has_bom16 & (F.octet_length(content) % 2 == 0), _chaos(F.decode(content, "UTF-16")))),
+        (CP1252, _chaos(cp1252_text(content))),
+    ]
+    best = F.least(*[F.coalesce(s, F.lit(2.0)) for _, s in scores])
+    label = F.coalesce(*[F.when(F.coalesce(s, F.lit(2.0)) == best, F.lit(name)) for name, s in scores])
+    return F.when(
+        F.octet_length(content) > 0,
+        F.struct(label.alias("encoding"), (F.lit(1.0) - best).alias("confidence")),
+    )

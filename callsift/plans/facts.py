@@ -109,3 +109,114 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received export request replayed: the rows its export would hold."""
     return requests.export_request_rows(tables.export_requests(spark, data_dir), _facts(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views by name.
+
+FACT_COLUMNS_SQL = (
+    "date_appel, heure_appel, numero_telephone, numero_court, duree_appel, duree_prise_en_charge, "
+    "duree_post_travail_agent, indice, raccrochage, nom_agent, type_appel, semaine, datetime_appel, "
+    "numero_telephone_clean"
+)
+
+FILTER_DATE_RANGE_SQL = "SELECT * FROM call_facts WHERE date_appel BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
+FILTER_DAY_SQL = "SELECT * FROM call_facts WHERE date_appel = DATE '2025-03-03'"
+FILTER_WEEK_RANGE_SQL = "SELECT * FROM call_facts WHERE semaine BETWEEN 2 AND 3"
+FILTER_WEEK_SQL = "SELECT * FROM call_facts WHERE semaine = 5"
+FILTER_WEEK_RANGE_TEXT_SQL = "SELECT * FROM call_facts WHERE CAST(semaine AS VARCHAR) BETWEEN '36' AND '40'"
+FILTER_WEEK_RANGE_IN_YEAR_SQL = (
+    "SELECT * FROM call_facts WHERE isoyear(date_appel) = 2024 AND semaine BETWEEN 2 AND 3"
+)
+
+DAILY_CALL_VOLUME_SQL = """
+SELECT date_appel, count(*) AS calls, CAST(sum(duree_appel) AS BIGINT) AS total_duration
+FROM call_facts WHERE date_appel IS NOT NULL GROUP BY date_appel
+"""
+
+WEEKLY_CALL_VOLUME_SQL = """
+SELECT CAST(isoyear(date_appel) AS INTEGER) AS iso_year, CAST(week(date_appel) AS INTEGER) AS semaine,
+       numero_court, count(*) AS calls, avg(duree_appel) AS avg_duration
+FROM call_facts WHERE date_appel IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+AGENT_WEEKLY_WORKLOAD_SQL = """
+SELECT nom_agent, CAST(isoyear(date_appel) AS INTEGER) AS iso_year, CAST(week(date_appel) AS INTEGER) AS semaine,
+       count(*) AS calls,
+       CAST(coalesce(sum(duree_appel), 0) AS BIGINT) AS talk_seconds,
+       CAST(coalesce(sum(duree_post_travail_agent), 0) AS BIGINT) AS wrap_seconds
+FROM call_facts WHERE nom_agent IS NOT NULL AND date_appel IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+HANGUP_RATE_BY_SHORT_NUMBER_SQL = """
+SELECT numero_court, count(*) AS calls, count(raccrochage) AS coded,
+       count(*) FILTER (WHERE raccrochage = 1) AS hangups,
+       CASE WHEN count(raccrochage) > 0
+            THEN CAST(count(*) FILTER (WHERE raccrochage = 1) AS DOUBLE) / count(raccrochage) END AS hangup_rate
+FROM call_facts GROUP BY numero_court
+"""
+
+CALLS_BY_HOUR_SQL = """
+SELECT CAST(hour(datetime_appel) AS INTEGER) AS hour, count(*) AS calls
+FROM call_facts WHERE datetime_appel IS NOT NULL GROUP BY 1
+"""
+
+REPEAT_CALLERS_SQL = """
+SELECT numero_telephone_clean, date_appel, count(*) AS calls
+FROM call_facts WHERE numero_telephone_clean IS NOT NULL AND date_appel IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+TOP_CALLERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, numero_telephone_clean) AS INTEGER) AS rank,
+       numero_telephone_clean, calls
+FROM (SELECT numero_telephone_clean, count(*) AS calls FROM call_facts
+      WHERE numero_telephone_clean IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+FACT_ROWS_PER_FILE_SQL = "SELECT source_file, count(*) AS rows FROM call_facts GROUP BY source_file"
+
+DEDUPE_FACTS_SQL = "SELECT DISTINCT * FROM call_facts"
+
+FACT_DUPLICATE_FILES_SQL = """
+SELECT source_file, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows
+FROM (SELECT *, count(*) AS n FROM call_facts GROUP BY ALL)
+GROUP BY source_file HAVING sum(n) > count(*)
+"""
+
+VIEW_SCAN_SQL = f"""
+SELECT {FACT_COLUMNS_SQL} FROM call_facts
+WHERE source_file IN (SELECT file_name FROM import_ledger)
+"""
+
+LEDGER_RECONCILIATION_SQL = """
+WITH f AS (SELECT source_file AS file_name, count(*) AS n FROM call_facts GROUP BY 1),
+     l AS (SELECT DISTINCT file_name FROM import_ledger)
+SELECT coalesce(f.file_name, l.file_name) AS file_name,
+       f.file_name IS NOT NULL AS in_facts, l.file_name IS NOT NULL AS in_ledger,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS fact_rows
+FROM f FULL OUTER JOIN l ON f.file_name = l.file_name
+WHERE (f.file_name IS NULL) <> (l.file_name IS NULL)
+"""
+
+EXPORT_REQUESTS_RUN_SQL = r"""
+WITH r AS (
+  SELECT request_id, route, start_value AS s,
+         CASE WHEN route = 'daily' THEN start_value ELSE end_value END AS e
+  FROM export_requests
+), d AS (
+  SELECT *, CASE WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(s, '%Y-%m-%d') AS DATE) END AS sd,
+            CASE WHEN regexp_full_match(e, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(e, '%Y-%m-%d') AS DATE) END AS ed
+  FROM r
+)
+SELECT request_id, route,
+  CAST(CASE
+    WHEN route IN ('daily', 'rangeofdate') AND sd IS NOT NULL AND ed IS NOT NULL
+      THEN (SELECT count(*) FROM call_facts f WHERE f.date_appel BETWEEN d.sd AND d.ed)
+    WHEN route IN ('weekly', 'rangeofweek')
+      THEN (SELECT count(*) FROM call_facts f WHERE CAST(f.semaine AS VARCHAR) BETWEEN d.s AND d.e)
+    WHEN route = 'alldata' THEN (SELECT count(*) FROM call_facts)
+  END AS BIGINT) AS rows
+FROM d
+"""

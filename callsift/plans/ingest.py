@@ -44,14 +44,24 @@ class LoadTargets:
         return cls(table=f"{folder}/call_facts", ledger=f"{folder}/import_ledger", report=f"{folder}/load_report")
 
 
-def load_decisions(files: DataFrame, ledger: DataFrame, candidates: Column | None = None) -> DataFrame:
+def load_decisions(
+    files: DataFrame,
+    ledger: DataFrame,
+    candidates: Column | None = None,
+    tried_before: DataFrame | None = None,
+) -> DataFrame:
     """Per candidate file: whether it is tried or skipped, from metadata only.
 
-    The window runs over file names, whose groups hold the few copies of one name.
+    A name in the ledger, or in ``tried_before`` (names an earlier run already tried),
+    is skipped. The window runs over file names, whose groups hold the few copies of
+    one name.
     """
     cand = is_csv_name("file_name") if candidates is None else candidates
     meta = files.where(cand).select("file_id", "folder", "file_name", "landed_at", "length")
-    names = ledger.select("file_name").distinct().withColumn("_in_ledger", F.lit(True))
+    known = ledger.select("file_name")
+    if tried_before is not None:
+        known = known.unionByName(tried_before.select("file_name"))
+    names = known.distinct().withColumn("_in_ledger", F.lit(True))
     first = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc(), F.col("file_id").asc())
     ranked = meta.withColumn("_rank", F.row_number().over(first)).join(names, "file_name", "left")
     tried = (F.col("_rank") == 1) & F.col("_in_ledger").isNull()
@@ -108,6 +118,7 @@ def load_files(
     candidates: Column | None = None,
     record: bool = True,
     dayfirst: bool = False,
+    tried_before: DataFrame | None = None,
 ) -> DataFrame:
     """Load new landed files into the fact table; return the per-file load report.
 
@@ -120,7 +131,7 @@ def load_files(
     fs.seed_ledger(spark, targets.ledger, initial_ledger)
     ledger = fs.read_ledger(spark, targets.ledger)
 
-    decisions = load_decisions(files, ledger, candidates).persist(StorageLevel.MEMORY_AND_DISK)
+    decisions = load_decisions(files, ledger, candidates, tried_before).persist(StorageLevel.MEMORY_AND_DISK)
     parsed = parse_tried(files, decisions, profile).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fs.write_fact_rows(spark, fact_rows(parsed, profile, dayfirst), targets.table)

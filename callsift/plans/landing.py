@@ -11,6 +11,7 @@ from callsift.functions import text as tx
 from callsift.operators import files as fo
 from callsift.operators import parsing as po
 from callsift.profiles import LINE_CUT, STANDARD
+from callsift.session import new_run_dir
 from callsift.sources import tables
 
 
@@ -63,6 +64,13 @@ def encoding_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir).select("file_id", en.encoding_of("content").alias("encoding"))
 
 
+def encoding_guess_statistical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-empty file's most plausible character set, with a confidence."""
+    files = _files(spark, data_dir).where(F.col("length") > 0)
+    g = en.guess_encoding("content")
+    return files.select("file_id", g["encoding"].alias("encoding"), g["confidence"].alias("confidence"))
+
+
 def decode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty file's text, decoded with its profiled encoding."""
     files = _files(spark, data_dir).where(F.col("length") > 0)
@@ -169,6 +177,13 @@ def long_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with more fields than their header, written to a rejects table, read back."""
+    rejects = f"{new_run_dir(spark, 'bad_line_quarantine')}/rejects"
+    long_records(spark, data_dir).write.mode("errorifexists").parquet(rejects)
+    return spark.read.parquet(rejects)
+
+
 def union_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV records stacked into one table, columns matched by sanitised name."""
     recs = _records(spark, data_dir)
@@ -188,3 +203,54 @@ def truncate_at_comment(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("_pos").isNotNull())
         .select("file_id", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "text")
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views by name.
+
+LANDING_LISTING_SQL = """
+SELECT file_id, folder || '/' || file_name AS path, folder, file_name, length, landed_at FROM drop_files
+"""
+
+RAW_BYTES_SCAN_SQL = "SELECT file_id, folder || '/' || file_name AS path, length, content FROM drop_files"
+
+PATH_SCAN_SQL = r"""
+SELECT file_id, folder, file_name FROM drop_files
+WHERE regexp_full_match(folder, 'landing/[^/]+') AND lower(file_name) LIKE '%.csv'
+"""
+
+EMPTY_FILE_CHECK_SQL = "SELECT file_id, folder, file_name, 'error' AS status FROM drop_files WHERE length = 0"
+
+SKIP_IMPORTED_FILES_SQL = """
+SELECT file_id, folder, file_name FROM drop_files
+WHERE lower(file_name) LIKE '%.csv' AND file_name NOT IN (SELECT file_name FROM import_ledger)
+"""
+
+DUPLICATE_BASE_NAMES_SQL = """
+SELECT file_name, count(*) AS copies, count(DISTINCT content) AS distinct_contents,
+       list_sort(list(file_id)) AS file_ids, list_sort(list(DISTINCT folder)) AS folders
+FROM drop_files GROUP BY file_name HAVING count(*) >= 2
+"""
+
+LATE_FILES_SQL = r"""
+SELECT * FROM (
+  SELECT file_id, file_name, CAST(try_strptime(substr(file_name, 1, 10), '%Y-%m-%d') AS DATE) AS file_date, landed_at,
+         CAST(CAST(timezone('UTC', landed_at) AS DATE)
+              - CAST(try_strptime(substr(file_name, 1, 10), '%Y-%m-%d') AS DATE) AS INTEGER) AS days_late
+  FROM drop_files WHERE regexp_matches(file_name, '^\d{4}-\d{2}-\d{2}'))
+WHERE file_date IS NOT NULL AND days_late >= 2
+"""
+
+MISSING_DAILY_FILES_SQL = r"""
+WITH days AS (
+  SELECT DISTINCT folder, CAST(try_strptime(substr(file_name, 1, 10), '%Y-%m-%d') AS DATE) AS day
+  FROM drop_files
+  WHERE regexp_full_match(folder, 'landing/[^/]+') AND lower(file_name) LIKE '%.csv'
+    AND regexp_matches(file_name, '^\d{4}-\d{2}-\d{2}')
+), known AS (SELECT * FROM days WHERE day IS NOT NULL),
+spans AS (SELECT folder, min(day) AS lo, max(day) AS hi FROM known GROUP BY folder),
+every_day AS (
+  SELECT folder, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans)
+SELECT e.folder, e.day AS missing_date FROM every_day e
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.folder = e.folder AND k.day = e.day)
+"""

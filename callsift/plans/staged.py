@@ -159,3 +159,30 @@ def cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged copy per (source_file, line_no): the earliest landed, then smallest line_id."""
     return first_staged_copies(tables.call_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views by name.
+
+ROWS_PER_FILE_SQL = "SELECT source_file, count(*) AS rows FROM call_lines GROUP BY source_file"
+
+DEDUPE_STAGED_LINES_SQL = """
+SELECT * EXCLUDE (copy_no) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at, line_id) AS copy_no
+  FROM call_lines)
+WHERE copy_no = 1
+"""
+
+
+def _token_sql(tokens) -> str:
+    quoted = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
+    cols = ", ".join(f"CASE WHEN {c} IN ({quoted}) THEN NULL ELSE {c} END AS {c}" for c in STAGED_TEXT_COLUMNS)
+    return f"SELECT line_id, {cols} FROM call_lines"
+
+
+NULL_TOKENS_STANDARD_SQL = _token_sql(STANDARD.null_tokens)
+NULL_TOKENS_LINE_CUT_SQL = _token_sql(LINE_CUT.null_tokens)
+
+_WS = tx.WHITESPACE_CLASS
+TRIM_BLANK_TO_NULL_SQL = "SELECT line_id, " + ", ".join(
+    f"nullif(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'), '') AS {c}" for c in STAGED_TEXT_COLUMNS
+) + " FROM call_lines"

@@ -7,20 +7,25 @@ never guessed: on a cluster a machine-local folder would be lost with its execut
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder jobs write under (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder jobs write under (``spark.checkpoint.dir``).
+
+    A local-mode session without one gets a fresh scratch folder, since its only
+    executor is this machine; any other session must name a shared folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="callsift-")
+        spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
-        )
     return root.rstrip("/")
 
 
@@ -61,3 +66,13 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    p, fs, _ = _jvm_path(spark, path)
+    fs.mkdirs(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs, _ = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
