@@ -46,7 +46,6 @@ WHITESPACE_CLASS = (
     r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 _PY_WHITESPACE = "".join(
     chr(c)
@@ -66,8 +65,12 @@ def null_tokens(c: Column | str, tokens=STANDARD_NULL_TOKENS) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove Unicode whitespace from both ends; inner whitespace is kept."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove Unicode whitespace from both ends; inner whitespace is kept.
+
+    ``btrim`` with the character set scans code points from both ends, which is much
+    cheaper than a regular expression over the whole value.
+    """
+    return F.btrim(_col(c), F.lit(_PY_WHITESPACE))
 
 
 def trim_blank_to_null(c: Column | str) -> Column:

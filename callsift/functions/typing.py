@@ -26,6 +26,9 @@ _DAY_FIRST_LAYOUTS = _MONTH_FIRST_LAYOUTS[:3] + ((r"^\d{1,2}/\d{1,2}/\d{4}$", "d
 # H:mm, H:mm:ss or H:mm:ss.f (1-9 fraction digits); hour 0-23, minute and second 0-59.
 _TIME = r"^([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,9}))?)?$"
 
+# A plain integer that always fits in 64 bits.
+_PLAIN_INT = r"^[+-]?\d{1,18}$"
+
 # A decimal number: optional sign, digits with optional fraction, optional exponent.
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -62,14 +65,15 @@ def call_timestamp(d: Column | str, t: Column | str) -> Column:
     """Zone-less timestamp from a parsed date and a time text.
 
     A NULL time means midnight; an invalid time or a NULL date gives NULL. Fractions
-    are kept to microseconds, extra digits truncated.
+    are kept to microseconds, extra digits truncated. One regex validates the text;
+    the parts are then taken with ``split``.
     """
     d, t = _col(d), _col(t)
-    hours = F.regexp_extract(t, _TIME, 1).cast("int")
-    minutes = F.regexp_extract(t, _TIME, 2).cast("int")
-    whole = F.coalesce(F.nullif(F.regexp_extract(t, _TIME, 3), F.lit("")), F.lit("00"))
-    frac = F.rpad(F.substring(F.regexp_extract(t, _TIME, 4), 1, 6), 6, "0")
-    seconds = F.concat(whole, F.lit("."), frac).cast("decimal(8,6)")
+    parts = F.split(t, ":")
+    hours = F.try_element_at(parts, F.lit(1)).cast("int")
+    minutes = F.try_element_at(parts, F.lit(2)).cast("int")
+    # 'ss' or 'ss.ffffff…': keep at most 'ss.ffffff' (truncation, not rounding).
+    seconds = F.coalesce(F.substring(F.try_element_at(parts, F.lit(3)), 1, 9), F.lit("0")).cast("decimal(8,6)")
     midnight = d.cast("timestamp_ntz")
     offset = F.make_dt_interval(F.lit(0), hours, minutes, seconds)
     return (
@@ -89,7 +93,10 @@ def to_int64(c: Column | str) -> Column:
     exact = c.try_cast("decimal(38,18)")
     approx = c.try_cast("double")
     whole = (exact % 1 == 0) & (approx % 1 == 0)
-    return F.when(c.rlike(_NUMBER) & whole, exact.try_cast("bigint"))
+    # Plain integers of up to 18 digits always fit: cast them directly.
+    return F.when(c.rlike(_PLAIN_INT), c.try_cast("bigint")).when(
+        c.rlike(_NUMBER) & whole, exact.try_cast("bigint")
+    )
 
 
 def phone_digits(c: Column | str) -> Column:

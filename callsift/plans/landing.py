@@ -10,6 +10,7 @@ from callsift.functions import encoding as en
 from callsift.functions import text as tx
 from callsift.operators import files as fo
 from callsift.operators import parsing as po
+from callsift.operators.partitioning import spread
 from callsift.profiles import LINE_CUT, STANDARD
 from callsift.session import new_run_dir
 from callsift.sources import tables
@@ -19,6 +20,11 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.drop_files(spark, data_dir)
 
 
+def _parsed(spark: SparkSession, data_dir: str, profile=STANDARD) -> DataFrame:
+    """CSV files parsed, spread over the cores when the scan is under-partitioned."""
+    return po.parse_files(spread(po.csv_files(_files(spark, data_dir))), profile)
+
+
 def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with path, size and arrival time, contents unread."""
     return fo.landing_listing(_files(spark, data_dir))
@@ -136,8 +142,7 @@ def drop_comment_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str, profile=STANDARD) -> DataFrame:
-    parsed = po.parse_files(po.csv_files(_files(spark, data_dir)), profile)
-    return po.explode_records(parsed)
+    return po.explode_records(_parsed(spark, data_dir, profile))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +159,7 @@ def payload_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file: data records, and those shorter or longer than the header."""
-    parsed = po.parse_files(po.csv_files(_files(spark, data_dir)), STANDARD)
+    parsed = _parsed(spark, data_dir)
     width = F.size("header")
     return parsed.select(
         "file_id",

@@ -13,19 +13,35 @@ from callsift.functions import text as tx
 from callsift.functions import typing as ty
 from callsift.operators import cleaning
 from callsift.operators.dedupe import first_staged_copies
+from callsift.operators.partitioning import spread
 from callsift.profiles import LINE_CUT, STANDARD
 from callsift.schema import INTEGER_COLUMNS, STAGED_TEXT_COLUMNS
 from callsift.sources import tables
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines, spread over the cores when the scan is under-partitioned."""
+    return spread(tables.call_lines(spark, data_dir))
+
+
+def _trimmed(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    """line_id and source_file with the given raw fields after standard tokens and trimming.
+
+    A projection of its own, so later typing refers to the trimmed text instead of
+    repeating the trimming inside every expression that reads it.
+    """
+    lines = _lines(spark, data_dir)
+    return lines.select("line_id", "source_file", *[tx.clean_text(F.col(c), STANDARD.null_tokens).alias(c) for c in columns])
+
+
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged line cleaned and typed with the standard profile, row for row."""
-    return cleaning.clean_calls(tables.call_lines(spark, data_dir), STANDARD)
+    return cleaning.clean_calls(_lines(spark, data_dir), STANDARD)
 
 
 def clean_calls_line_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged line cleaned with the line_cut profile's nineteen missing-value tokens."""
-    return cleaning.clean_calls(tables.call_lines(spark, data_dir), LINE_CUT)
+    return cleaning.clean_calls(_lines(spark, data_dir), LINE_CUT)
 
 
 def cleaned_calls_in_weeks(spark: SparkSession, data_dir: str, start_week: int = 2, end_week: int = 3) -> DataFrame:
@@ -53,14 +69,10 @@ def trim_blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw_text_view(tables.call_lines(spark, data_dir), tx.trim_blank_to_null)
 
 
-def _std(c: str):
-    return tx.clean_text(F.col(c), STANDARD.null_tokens)
-
-
 def parse_call_date(spark: SparkSession, data_dir: str, dayfirst: bool = False) -> DataFrame:
     """Raw call date parsed per row (month first when ambiguous); invalid values are NULL."""
-    lines = tables.call_lines(spark, data_dir)
-    return lines.select("line_id", ty.parse_call_date(_std("date_appel"), dayfirst).alias("date_appel"))
+    t = _trimmed(spark, data_dir, ["date_appel"])
+    return t.select("line_id", ty.parse_call_date("date_appel", dayfirst).alias("date_appel"))
 
 
 def parse_call_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,32 +99,23 @@ def iso_week_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed call date, trimmed time text and the zone-less call timestamp."""
-    lines = tables.call_lines(spark, data_dir)
-    d = ty.parse_call_date(_std("date_appel"))
-    t = _std("heure_appel")
-    return lines.select(
-        "line_id",
-        d.alias("date_appel"),
-        t.alias("heure_appel"),
-        ty.call_timestamp(d, t).alias("datetime_appel"),
+    t = _trimmed(spark, data_dir, ["date_appel", "heure_appel"])
+    d = t.select("line_id", ty.parse_call_date("date_appel").alias("date_appel"), "heure_appel")
+    return d.select(
+        "line_id", "date_appel", "heure_appel", ty.call_timestamp("date_appel", "heure_appel").alias("datetime_appel")
     )
 
 
 def coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six numeric raw fields typed as exact 64-bit integers, junk as NULL."""
-    lines = tables.call_lines(spark, data_dir)
-    return lines.select("line_id", *[ty.to_int64(_std(c)).alias(c) for c in INTEGER_COLUMNS])
+    t = _trimmed(spark, data_dir, INTEGER_COLUMNS)
+    return t.select("line_id", *[ty.to_int64(c).alias(c) for c in INTEGER_COLUMNS])
 
 
 def normalize_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller number (trimmed) and its decimal digits only."""
-    lines = tables.call_lines(spark, data_dir)
-    phone = _std("numero_telephone")
-    return lines.select(
-        "line_id",
-        phone.alias("numero_telephone"),
-        ty.phone_digits(phone).alias("numero_telephone_clean"),
-    )
+    t = _trimmed(spark, data_dir, ["numero_telephone"])
+    return t.select("line_id", "numero_telephone", ty.phone_digits("numero_telephone").alias("numero_telephone_clean"))
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,26 +129,20 @@ def cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A value counts as lost when its trimmed text is not NULL but its typed value is:
     bad dates, bad times, bad integers (cells over the six integer fields) and phone
-    numbers without any decimal digit.
+    numbers without any decimal digit. Flags are summed map-side before the shuffle.
     """
-    lines = tables.call_lines(spark, data_dir)
-    date_txt = _std("date_appel")
-    time_txt = _std("heure_appel")
-    phone_txt = _std("numero_telephone")
+    t = _trimmed(spark, data_dir, ["date_appel", "heure_appel", "numero_telephone", *INTEGER_COLUMNS])
 
-    def flag(cond):
-        return F.when(cond, 1).otherwise(0)
+    def lost(c, typed):
+        return F.when(F.col(c).isNotNull() & typed.isNull(), 1).otherwise(0)
 
-    bad_ints = sum(
-        (flag(_std(c).isNotNull() & ty.to_int64(_std(c)).isNull()) for c in INTEGER_COLUMNS),
-        F.lit(0),
-    )
-    flags = lines.select(
+    bad_ints = sum((lost(c, ty.to_int64(c)) for c in INTEGER_COLUMNS), F.lit(0))
+    flags = t.select(
         "source_file",
-        flag(date_txt.isNotNull() & ty.parse_call_date(date_txt).isNull()).alias("bad_date"),
-        flag(time_txt.isNotNull() & ~ty.valid_time(time_txt)).alias("bad_time"),
+        lost("date_appel", ty.parse_call_date("date_appel")).alias("bad_date"),
+        lost("heure_appel", F.when(ty.valid_time("heure_appel"), F.lit(1))).alias("bad_time"),
         bad_ints.alias("bad_ints"),
-        flag(phone_txt.isNotNull() & ty.phone_digits(phone_txt).isNull()).alias("no_digits"),
+        lost("numero_telephone", ty.phone_digits("numero_telephone")).alias("no_digits"),
     )
     return flags.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
