@@ -139,5 +139,35 @@ def approx_duration_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
+def site_daily_call_volume(facts: DataFrame, files: DataFrame) -> DataFrame:
+    """Calls per landing site and call date; the site is the folder's first segment
+    under 'landing/' of the landed file each row was loaded from.
+
+    Facts are first reduced to counts per (file, day); only then are they joined to the
+    file-to-site map, which has one row per file name and site, so the join moves
+    aggregates, not call rows. Rows whose file was not landed count under a NULL site.
+    """
+    per_file_day = facts.groupBy("source_file", "date_appel").agg(_n().alias("_n"))
+    sites = files.select(
+        F.col("file_name").alias("source_file"),
+        F.nullif(F.regexp_extract("folder", r"^landing/([^/]+)", 1), F.lit("")).alias("site"),
+    ).where(F.col("site").isNotNull()).distinct()
+    joined = per_file_day.join(sites, "source_file", "left")
+    return joined.groupBy("site", "date_appel").agg(F.sum("_n").cast("bigint").alias("calls"))
+
+
+def agent_daily_shift(facts: DataFrame) -> DataFrame:
+    """Each agent's first and last call time and number of calls per call date."""
+    return (
+        facts.where(F.col("nom_agent").isNotNull() & F.col("date_appel").isNotNull())
+        .groupBy("nom_agent", "date_appel")
+        .agg(
+            F.min("datetime_appel").alias("first_call"),
+            F.max("datetime_appel").alias("last_call"),
+            _n().alias("calls"),
+        )
+    )
+
+
 def rows_per_file(facts: DataFrame, file_col: str = "source_file") -> DataFrame:
     return facts.groupBy(file_col).agg(_n().alias("rows"))

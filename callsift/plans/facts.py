@@ -80,6 +80,16 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_duration_quantiles(_facts(spark, data_dir))
 
 
+def site_daily_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per landing site and call date, sites taken from where each file landed."""
+    return reports.site_daily_call_volume(_facts(spark, data_dir), tables.drop_files(spark, data_dir))
+
+
+def agent_daily_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's first and last call and number of calls per call date."""
+    return reports.agent_daily_shift(_facts(spark, data_dir))
+
+
 def fact_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per loaded source file, repeats included."""
     return reports.rows_per_file(_facts(spark, data_dir))
@@ -174,6 +184,20 @@ FROM (SELECT numero_telephone_clean, count(*) AS calls FROM call_facts
 QUALIFY rank <= 10
 """
 
+SITE_DAILY_CALL_VOLUME_SQL = r"""
+WITH sites AS (
+  SELECT DISTINCT file_name AS source_file, nullif(regexp_extract(folder, '^landing/([^/]+)', 1), '') AS site
+  FROM drop_files WHERE nullif(regexp_extract(folder, '^landing/([^/]+)', 1), '') IS NOT NULL)
+SELECT s.site, f.date_appel, count(*) AS calls
+FROM call_facts f LEFT JOIN sites s ON f.source_file = s.source_file
+GROUP BY 1, 2
+"""
+
+AGENT_DAILY_SHIFT_SQL = """
+SELECT nom_agent, date_appel, min(datetime_appel) AS first_call, max(datetime_appel) AS last_call, count(*) AS calls
+FROM call_facts WHERE nom_agent IS NOT NULL AND date_appel IS NOT NULL GROUP BY 1, 2
+"""
+
 FACT_ROWS_PER_FILE_SQL = "SELECT source_file, count(*) AS rows FROM call_facts GROUP BY source_file"
 
 DEDUPE_FACTS_SQL = "SELECT DISTINCT * FROM call_facts"
