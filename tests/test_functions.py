@@ -1,5 +1,5 @@
 """Golden values for the column expressions: tokens, trimming, dates, weeks, times,
-integers, phones and header names."""
+integers, phones and header names. Phone numbers and names here are made up."""
 
 from __future__ import annotations
 

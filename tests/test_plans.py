@@ -39,3 +39,15 @@ def test_cleaning_has_no_python_and_no_exchange(spark, sf001):
 def test_listing_does_not_read_file_contents(spark, sf001):
     p = plan(landing.landing_listing(spark, sf001))
     assert "content" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_date_filter_prunes_fact_table_partitions(spark, sf001):
+    from callsift.operators import filters
+    from callsift.session import new_run_dir
+    from callsift.sinks import facts as fs
+    from callsift.sources import tables
+
+    table = f"{new_run_dir(spark, 'plan-test')}/call_facts"
+    fs.write_fact_rows(spark, tables.call_facts(spark, sf001).where("date_appel >= '2025-01-01'"), table)
+    p = plan(filters.filter_date_range(fs.read_fact_table(spark, table), "2025-03-01", "2025-03-31"))
+    assert "PartitionFilters: [isnotnull(date_appel" in p
