@@ -92,16 +92,25 @@ def folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _daily(spark: SparkSession, data_dir: str, as_of, profile, job: str, missing_status: str) -> DataFrame:
-    files = tables.drop_files(spark, data_dir)
+DAILY_NAME = "{day}_{site}_appels_entrants.csv"
+
+
+def expected_daily_names(files: DataFrame, as_of, name_pattern: str = DAILY_NAME) -> DataFrame:
+    """Per site folder, the name of the file expected for the day before ``as_of``.
+
+    ``name_pattern`` uses ``{day}`` (YYYY-MM-DD) and ``{site}`` (the folder's segment
+    under 'landing/').
+    """
     day = (dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=1)).isoformat()
+    site = F.regexp_extract("folder", r"^landing/([^/]+)$", 1)
+    head, _, tail = name_pattern.format(day=day, site="\0").partition("\0")
     sites = files.select("folder").distinct().where(is_site_folder("folder"))
-    expected = sites.select(
-        "folder",
-        F.concat(F.lit(day + "_"), F.regexp_extract("folder", r"^landing/([^/]+)$", 1), F.lit("_appels_entrants.csv")).alias(
-            "file_name"
-        ),
-    )
+    return sites.select("folder", F.concat(F.lit(head), site, F.lit(tail)).alias("file_name"))
+
+
+def _daily(spark: SparkSession, data_dir: str, as_of, profile, job: str, missing_status: str) -> DataFrame:
+    files = tables.drop_files(spark, data_dir)
+    expected = expected_daily_names(files, as_of)
     wanted = files.join(expected, ["folder", "file_name"], "left_semi").select("file_id").withColumn("_want", F.lit(True))
     cand_files = files.join(wanted, "file_id", "left")
     targets = LoadTargets.under(new_run_dir(spark, job))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callsift.schema import FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA, LEDGER_SCHEMA
+from callsift.schema import FACT_PARTITION_COLUMNS, FACT_SCHEMA, LEDGER_SCHEMA
 from callsift.session import path_exists, read_small_text, write_small_text
 
 SCHEMA_FILE = "_table_schema.json"

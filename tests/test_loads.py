@@ -157,3 +157,22 @@ def test_late_invalid_byte_makes_a_file_cp1252(spark):
     assert load_files(spark, files, t, initial_ledger=empty_ledger(spark)).first().encoding == "cp1252"
     got = fs.read_fact_table(spark, t.table).where(F.col("indice") == 9999).first()
     assert got.nom_agent == "café"
+
+
+def test_daily_drop_found_and_not_found(spark):
+    from callsift.plans import loading
+
+    folder = f"{work_root(spark)}/test-daily-{uuid.uuid4().hex[:8]}"
+    landed(spark, [
+        ("landing/cc001", "2025-09-01_cc001_appels_entrants.csv", GOLDEN.encode()),
+        ("landing/cc002", "2025-08-31_cc002_appels_entrants.csv", GOLDEN.encode()),
+        ("landing/cc002/archive", "2025-09-01_cc002_appels_entrants.csv", GOLDEN.encode()),
+    ]).write.parquet(f"{folder}/drop_files.parquet")
+    empty_ledger(spark).write.parquet(f"{folder}/import_ledger.parquet")
+    got = {r.folder: (r.file_name, r.status, r.rows) for r in loading.daily_drop_ingest(spark, folder, "2025-09-02").collect()}
+    assert got == {
+        "landing/cc001": ("2025-09-01_cc001_appels_entrants.csv", "success", 5),
+        "landing/cc002": ("2025-09-01_cc002_appels_entrants.csv", "not_found", None),
+    }
+    remote = {r.folder: r.status for r in loading.remote_daily_drop_ingest(spark, folder, "2025-09-02").collect()}
+    assert remote == {"landing/cc001": "success", "landing/cc002": "error"}
