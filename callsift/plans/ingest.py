@@ -135,7 +135,10 @@ def load_files(
     decisions = load_decisions(files, ledger, candidates, tried_before).persist(StorageLevel.MEMORY_AND_DISK)
     parsed = parse_tried(files, decisions, profile).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fs.write_fact_rows(spark, fact_rows(parsed, profile, dayfirst), targets.table)
+        # When every file is skipped (a repeat run), decided on metadata alone, no
+        # bytes are read and nothing is written to the table.
+        if not decisions.where("tried").isEmpty():
+            fs.write_fact_rows(spark, fact_rows(parsed, profile, dayfirst), targets.table)
         report = load_report(decisions, parsed)
         report.write.mode("overwrite").parquet(targets.report)
     finally:
