@@ -42,6 +42,7 @@ def clean_calls(
     profile: str | Profile = STANDARD,
     dayfirst: bool = False,
     keep=("line_id", "source_file", "line_no"),
+    strict: bool = False,
 ) -> DataFrame:
     """Clean and type raw call records.
 
@@ -50,7 +51,8 @@ def clean_calls(
     parsed, the six integer fields are typed, and ``semaine`` (ISO week),
     ``datetime_appel`` and ``numero_telephone_clean`` are added. The comment column is
     dropped; raw fields missing from ``df`` come out as NULL. Columns named in ``keep``
-    are copied unchanged in front.
+    are copied unchanged in front. With ``strict``, an integer field holding text that
+    is not a whole 64-bit number (such as '12.5') fails the job instead of becoming NULL.
 
     Three chained projections: trimmed text, then typed fields, then derived columns.
     Each step refers to the previous one's output, so the parsed date is computed once
@@ -66,12 +68,20 @@ def clean_calls(
         return F.lit(None).cast("string")
 
     trimmed = df.select(*kept, *[raw(c).alias(c) for c in RAW_CALL_COLUMNS])
+    def integer(c: str):
+        typed = ty.to_int64(c)
+        if not strict:
+            return typed
+        bad = F.col(c).isNotNull() & typed.isNull()
+        message = F.concat(F.lit(f"{c} is not a whole 64-bit number: "), F.col(c))
+        return F.when(bad, F.raise_error(message).cast("bigint")).otherwise(typed)
+
     typed = trimmed.select(
         *kept,
         *[
             ty.parse_call_date(c, dayfirst).alias(c)
             if c == "date_appel"
-            else ty.to_int64(c).alias(c)
+            else integer(c).alias(c)
             if c in INTEGER_COLUMNS
             else F.col(c)
             for c in RAW_CALL_COLUMNS

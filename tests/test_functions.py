@@ -114,3 +114,15 @@ def test_phone_digits_keeps_unicode_digits(spark):
     vals = ["+33 (0)1 99", "01 99", "anonyme", None, "٠١٩٩", "０１ ９９", "(01) 99-00"]
     got = one_col(spark, vals, ty.phone_digits)
     assert got == ["330199", "0199", None, None, "٠١٩٩", "０１９９", "019900"]
+
+
+def test_strict_integers_fail_on_fractions(spark):
+    from pyspark.errors import PySparkException
+
+    from callsift.operators.cleaning import clean_calls
+
+    ok = spark.createDataFrame([("12.0",), ("NA",), ("7",)], "duree_appel string")
+    assert [r.duree_appel for r in clean_calls(ok, strict=True).collect()] == [12, None, 7]
+    bad = spark.createDataFrame([("12.5",)], "duree_appel string")
+    with pytest.raises(PySparkException, match="duree_appel is not a whole 64-bit number: 12.5"):
+        clean_calls(bad, strict=True).collect()
