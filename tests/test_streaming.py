@@ -85,3 +85,27 @@ def test_calls_per_day_stream_counts_late_lines(spark, sf001):
     st.run_to_end(st.calls_per_day_stream(st.read_stream(spark, src, schema), out, ckpt))
     want = clean_calls(lines).where("date_appel IS NOT NULL").groupBy("date_appel").agg(F.count(F.lit(1)).alias("calls"))
     assert same(spark.read.parquet(out), want)
+
+
+def test_ingest_stream_restart_equals_batch_load(spark, sf001):
+    from callsift.plans.ingest import LoadTargets, load_files
+    from callsift.sinks import facts as fs
+
+    files = spark.read.parquet(os.path.join(sf001, "drop_files.parquet"))
+    ledger = spark.read.parquet(os.path.join(sf001, "import_ledger.parquet"))
+    run = f"{work_root(spark)}/test-ingest-stream-{uuid.uuid4().hex[:8]}"
+    land_in_order(files, f"{run}/landing", 3)
+    streamed = LoadTargets.under(f"{run}/stream")
+    schema = files.schema
+
+    def drain():
+        src = st.read_stream(spark, f"{run}/landing", schema, max_files_per_trigger=1)
+        st.run_to_end(st.ingest_stream(src, streamed, f"{run}/_checkpoint", initial_ledger=ledger))
+
+    drain()
+    drain()  # a restart with nothing new loads nothing
+    batch = LoadTargets.under(f"{run}/batch")
+    load_files(spark, files, batch, initial_ledger=ledger)
+    assert same(fs.read_fact_table(spark, streamed.table), fs.read_fact_table(spark, batch.table))
+    names = sorted(r.file_name for r in fs.read_ledger(spark, streamed.ledger).collect())
+    assert names == sorted(r.file_name for r in fs.read_ledger(spark, batch.ledger).collect())
