@@ -91,11 +91,19 @@ def decode_text(content: Column | str, encoding: Column | str, lossy: bool = Fal
     utf8 = utf8_dropping(body) if lossy else utf8_replacing(body)
     return (
         F.when(encoding.isin(UTF8, UTF8_SIG), utf8)
-        .when(encoding == UTF16, F.decode(content, "UTF-16"))
+        .when(encoding == UTF16, utf16_text(content, lossy))
         .when(encoding == CP1252, cp1252_text(content, drop_undefined=lossy))
     )
 
 
+def utf16_text(content: Column, lossy: bool = False) -> Column:
+    """UTF-16 by its byte-order mark. A trailing odd byte cannot be decoded: it is
+    dropped, or shown as U+FFFD unless ``lossy``."""
+    n = F.octet_length(content)
+    even = F.decode(content.substr(F.lit(1), n - n % 2), "UTF-16")
+    return F.when(n % 2 == 0, even).otherwise(even if lossy else F.concat(even, F.lit(_REPLACEMENT)))
+
+
 # Characters that are implausible in text: C0 controls other than tab, LF, VT, FF and
 # CR, DEL, the C1 controls, and the replacement character.
 _SUSPECT = r"[\x{0}-\x{8}\x{E}-\x{1F}\x{7F}-\x{9F}\x{FFFD}]"

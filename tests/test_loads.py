@@ -176,3 +176,12 @@ def test_daily_drop_found_and_not_found(spark):
     }
     remote = {r.folder: r.status for r in loading.remote_daily_drop_ingest(spark, folder, "2025-09-02").collect()}
     assert remote == {"landing/cc001": "success", "landing/cc002": "error"}
+
+
+def test_utf16_with_a_trailing_odd_byte_still_loads(spark):
+    t = targets(spark)
+    data = "INDICE,Nom Agent\n1,é\n".encode("utf-16") + b"\x00"
+    files = landed(spark, [("landing/cc001", "odd16.csv", data)])
+    report = load_files(spark, files, t, initial_ledger=empty_ledger(spark)).first()
+    assert (report.status, report.encoding) == ("success", "utf-16")
+    assert [r.nom_agent for r in fs.read_fact_table(spark, t.table).collect()][0].startswith("é")
