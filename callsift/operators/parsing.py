@@ -56,12 +56,13 @@ def cut_at_comment(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def parse_files(files: DataFrame, profile: str | Profile = STANDARD) -> DataFrame:
-    """Per file: encoding, header fields and the data records, each as (raw, fields).
+    """Per file: encoding, header fields and its data records' raw text, in order.
 
     Blank lines are skipped; the first record is the header. Under a profile that
     drops long rows, records with more fields than the header are left out here, so
     record numbers count kept records only. Each step is its own projection so that
-    no file's text is split twice.
+    no file's text is split twice. A file row holds its records as plain strings (about
+    the size of its text); fields are split one record per row after the explode.
     """
     profile = get_profile(profile)
     df = decoded(files, lossy=profile.lossy_decode).drop("content")
@@ -71,13 +72,18 @@ def parse_files(files: DataFrame, profile: str | Profile = STANDARD) -> DataFram
     df = df.withColumn("header", header_fields(F.col("text"), esc))
     df = df.withColumn("_all", ct.records("text", esc)).drop("text")
     data = F.filter(F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0))), lambda r: r != "")
-    df = df.withColumn("_raw", data).drop("_all")
-    parsed = F.transform("_raw", lambda r: F.struct(r.alias("raw"), ct.fields(r, esc).alias("fields")))
-    df = df.withColumn("records", parsed).drop("_raw")
+    df = df.withColumn("records", data).drop("_all")
     if profile.drop_long_rows:
         width = F.size("header")
-        df = df.withColumn("records", F.filter("records", lambda r: F.size(r["fields"]) <= width))
-    return df
+        df = df.withColumn("records", F.filter("records", lambda r: F.size(ct.fields(r, esc)) <= width))
+    return df.withColumn("escape", F.lit(esc))
+
+
+def record_fields(record: Column, escape: Column | bool) -> Column:
+    """Fields of one record under the dialect named by a per-row ``escape`` flag."""
+    if isinstance(escape, bool):
+        return ct.fields(record, escape)
+    return F.when(escape, ct.fields(record, True)).otherwise(ct.fields(record, False))
 
 
 def explode_records(parsed: DataFrame, keep=("file_id", "file_name")) -> DataFrame:
@@ -86,18 +92,13 @@ def explode_records(parsed: DataFrame, keep=("file_id", "file_name")) -> DataFra
     ``posexplode_outer`` plus an explicit filter: a plain ``posexplode`` makes the
     optimizer infer a ``size(records) > 0`` filter and copy the whole parse below it.
     """
-    return (
-        parsed.select(*keep, "header", F.posexplode_outer("records").alias("_pos", "_rec"))
-        .where(F.col("_rec").isNotNull())
-        .select(
-            *keep,
-            "header",
-            (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-            F.col("_rec.raw").alias("raw_line"),
-            F.col("_rec.fields").alias("raw_fields"),
-            F.size("_rec.fields").cast("int").alias("n_fields"),
-        )
+    rows = (
+        parsed.select(*keep, "header", "escape", F.posexplode_outer("records").alias("_pos", "raw_line"))
+        .where(F.col("raw_line").isNotNull())
+        .select(*keep, "header", "escape", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "raw_line")
     )
+    with_fields = rows.withColumn("raw_fields", record_fields(F.col("raw_line"), F.col("escape")))
+    return with_fields.withColumn("n_fields", F.size("raw_fields").cast("int")).drop("escape")
 
 
 def fitted_fields(records: DataFrame) -> Column:

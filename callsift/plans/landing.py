@@ -161,11 +161,14 @@ def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file: data records, and those shorter or longer than the header."""
     parsed = _parsed(spark, data_dir)
     width = F.size("header")
-    return parsed.select(
+    counts = parsed.select(
+        "file_id", "records", "header", F.transform("records", lambda r: F.size(ct.fields(r, True))).alias("_n")
+    )
+    return counts.select(
         "file_id",
         F.size("records").cast("bigint").alias("records"),
-        F.size(F.filter("records", lambda r: F.size(r["fields"]) < width)).cast("bigint").alias("short_rows"),
-        F.size(F.filter("records", lambda r: F.size(r["fields"]) > width)).cast("bigint").alias("long_rows"),
+        F.size(F.filter("_n", lambda n: n < width)).cast("bigint").alias("short_rows"),
+        F.size(F.filter("_n", lambda n: n > width)).cast("bigint").alias("long_rows"),
     )
 
 
