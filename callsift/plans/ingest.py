@@ -154,3 +154,26 @@ def load_files(
 
 def report_columns(report: DataFrame) -> DataFrame:
     return report.select(*[f.name for f in LOAD_REPORT_SCHEMA.fields])
+
+
+def ingest_paths(
+    spark: SparkSession,
+    paths: str | list[str],
+    targets: LoadTargets,
+    profile: str | Profile = STANDARD,
+    recursive: bool = False,
+    glob: str | None = None,
+) -> DataFrame:
+    """Load the CSV files of one or more landing directories; return the load report.
+
+    Files directly inside each directory are taken (all of its tree when
+    ``recursive``), names ending in .csv in any case unless ``glob`` says otherwise.
+    """
+    from callsift.sources.landing import CSV_ANY_CASE, read_landing
+
+    uris = [paths] if isinstance(paths, str) else list(paths)
+    frames = [read_landing(spark, u, glob=glob or CSV_ANY_CASE, recursive=recursive) for u in uris]
+    files = frames[0]
+    for f in frames[1:]:
+        files = files.unionByName(f)
+    return load_files(spark, files, targets, profile=profile)

@@ -56,3 +56,15 @@ def test_load_from_a_landing_directory(spark):
     assert report == {"a.csv": "success", "B.CSV": "success", "empty.csv": "error", "a b+é%.csv": "success"}
     assert sorted(r.indice for r in fs.read_fact_table(spark, t.table).collect()) == [1, 2, 4]
     assert {r.file_name for r in fs.read_ledger(spark, t.ledger).collect()} == {"a.csv", "B.CSV", "a b+é%.csv"}
+
+
+def test_ingest_paths_twice_loads_once(spark):
+    from callsift.plans.ingest import ingest_paths
+
+    root = make_landing()
+    t = LoadTargets.under(os.path.join(root, "_out"))
+    first = {r.file: r.status for r in ingest_paths(spark, [root, os.path.join(root, "sub")], t).collect()}
+    assert first["c.csv"] == "success" and first["empty.csv"] == "error"
+    again = {r.file: r.status for r in ingest_paths(spark, root, t).collect()}
+    assert again == {"a.csv": "skipped", "B.CSV": "skipped", "a b+é%.csv": "skipped", "empty.csv": "error"}
+    assert sorted(r.indice for r in fs.read_fact_table(spark, t.table).collect()) == [1, 2, 3, 4]
