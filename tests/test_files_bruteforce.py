@@ -152,3 +152,27 @@ def test_ingest_matches_plain_python(spark, data_root, folder, line_cut):
     job = loading.ingest_raw_drop if line_cut else loading.ingest_files
     got = [tuple(r) for r in job(spark, d).collect()]
     assert norm(got) == norm(python_ingest(d, line_cut))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_statistical_guess_agrees_with_byte_rules(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    rule = {r.file_id: r.encoding for r in landing.encoding_profile(spark, d).collect()}
+    for r in landing.encoding_guess_statistical(spark, d).collect():
+        assert r.encoding == rule[r.file_id].replace("utf-8-sig", "utf-8")
+        assert 0.0 <= r.confidence <= 1.0
+
+
+def test_statistical_guess_on_made_up_bytes(spark):
+    from pyspark.sql import functions as F
+
+    from callsift.functions.encoding import guess_encoding
+
+    text = "Réclamation facture, rappel demandé — client absent. " * 20
+    samples = [text.encode("utf-8"), text.encode("cp1252"), text.encode("utf-16"), text.encode("utf-8-sig")]
+    df = spark.createDataFrame([(bytearray(b),) for b in samples], "c binary")
+    got = [(r.g.encoding, r.g.confidence) for r in df.select(guess_encoding("c").alias("g")).collect()]
+    assert [g[0] for g in got] == ["utf-8", "cp1252", "utf-16", "utf-8"]
+    assert all(g[1] > 0.99 for g in got)
+    mojibake = spark.createDataFrame([(bytearray(text.encode("utf-8").decode("cp1252").encode("utf-8")),)], "c binary")
+    assert mojibake.select(guess_encoding("c")["confidence"]).first()[0] < 0.99
