@@ -164,8 +164,6 @@ def test_statistical_guess_agrees_with_byte_rules(spark, data_root, folder):
 
 
 def test_statistical_guess_on_made_up_bytes(spark):
-    from pyspark.sql import functions as F
-
     from callsift.functions.encoding import guess_encoding
 
     text = "Réclamation facture, rappel demandé — client absent. " * 20
