@@ -85,6 +85,24 @@ def fact_rows(parsed: DataFrame, profile: Profile, dayfirst: bool = False) -> Da
     return cleaning.clean_calls(raw, profile, dayfirst=dayfirst, keep=("source_file",)).select(*FACT_COLUMNS)
 
 
+def long_rows(files: DataFrame, decisions: DataFrame, profile: Profile) -> DataFrame:
+    """Records with more fields than their header, of tried files whose header loads.
+
+    Parsed without dropping long rows, so that a profile which drops them still shows
+    what it dropped.
+    """
+    keep_all = Profile(**{**profile.__dict__, "drop_long_rows": False})
+    parsed = parse_tried(files, decisions, keep_all).where(F.col("problem").isNull())
+    records = po.explode_records(parsed, keep=("file_id", "file_name"))
+    return records.where(F.col("n_fields") > F.size("header")).select(
+        F.col("file_name").alias("source_file"),
+        "record_no",
+        "raw_line",
+        F.col("n_fields").alias("fields"),
+        F.lit("too_many_fields").alias("reason"),
+    )
+
+
 def load_report(decisions: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per candidate file: status, rows loaded, encoding and message."""
     info = parsed.select(
@@ -120,13 +138,16 @@ def load_files(
     record: bool = True,
     dayfirst: bool = False,
     tried_before: DataFrame | None = None,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Load new landed files into the fact table; return the per-file load report.
 
     ``files`` is a landed-file table (see ``sources.landing``). ``candidates`` narrows
     which files are considered (default: names ending in .csv, any case). With
     ``record=False`` rows are written but files are not recorded, as a run stopped
-    before its ledger step would leave them.
+    before its ledger step would leave them. With ``rejects``, records of loadable
+    files that have more fields than their header are also written there, with their
+    raw text and a reason, whether the profile truncates or drops them.
     """
     profile = get_profile(profile)
     fs.seed_ledger(spark, targets.ledger, initial_ledger)
@@ -139,6 +160,8 @@ def load_files(
         # bytes are read and nothing is written to the table.
         if not decisions.where("tried").isEmpty():
             fs.write_fact_rows(spark, fact_rows(parsed, profile, dayfirst), targets.table)
+            if rejects is not None:
+                long_rows(files, decisions, profile).write.mode("append").parquet(rejects)
         report = load_report(decisions, parsed)
         report.write.mode("overwrite").parquet(targets.report)
     finally:

@@ -185,3 +185,17 @@ def test_utf16_with_a_trailing_odd_byte_still_loads(spark):
     report = load_files(spark, files, t, initial_ledger=empty_ledger(spark)).first()
     assert (report.status, report.encoding) == ("success", "utf-16")
     assert [r.nom_agent for r in fs.read_fact_table(spark, t.table).collect()][0].startswith("é")
+
+
+@pytest.mark.parametrize("profile,loaded", [("standard", 3), ("line_cut", 2)])
+def test_ragged_rows_and_quarantine(spark, profile, loaded):
+    t = targets(spark)
+    rejects = f"{t.table}_rejects"
+    files = landed(spark, [("landing/cc001", "r.csv", b"INDICE,NUMERO_COURT,RACCROCHAGE\n1,2,3\n4,5\n6,7,8,9\n\n")])
+    report = load_files(spark, files, t, profile=profile, initial_ledger=empty_ledger(spark), rejects=rejects).first()
+    assert (report.status, report.rows) == ("success", loaded)
+    got = sorted((r.indice, r.numero_court, r.raccrochage) for r in fs.read_fact_table(spark, t.table).collect())
+    want = [(1, 2, 3), (4, 5, None), (6, 7, 8)] if profile == "standard" else [(1, 2, 3), (4, 5, None)]
+    assert got == want
+    bad = [(r.source_file, r.raw_line, r.fields, r.reason) for r in spark.read.parquet(rejects).collect()]
+    assert bad == [("r.csv", "6,7,8,9", 4, "too_many_fields")]
