@@ -121,7 +121,7 @@ def export_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.export_request_rows(tables.export_requests(spark, data_dir), _facts(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views by name.
+# SQL stating the result of each job above (DuckDB dialect), over the tables as views by name.
 
 FACT_COLUMNS_SQL = (
     "date_appel, heure_appel, numero_telephone, numero_court, duree_appel, duree_prise_en_charge, "

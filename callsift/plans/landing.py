@@ -213,7 +213,7 @@ def truncate_at_comment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views by name.
+# SQL stating the result of each job above (DuckDB dialect), over the tables as views by name.
 
 LANDING_LISTING_SQL = """
 SELECT file_id, folder || '/' || file_name AS path, folder, file_name, length, landed_at FROM drop_files

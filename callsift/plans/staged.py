@@ -158,7 +158,7 @@ def dedupe_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_staged_copies(tables.call_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the tables as views by name.
+# SQL stating the result of each job above (DuckDB dialect), over the tables as views by name.
 
 ROWS_PER_FILE_SQL = "SELECT source_file, count(*) AS rows FROM call_lines GROUP BY source_file"
 
