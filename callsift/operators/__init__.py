@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: cleaning, parsing, filters, de-duplication and reports."""

@@ -1,0 +1 @@
+"""Whole jobs: loads, merges and exports, and jobs run against a folder of tables."""

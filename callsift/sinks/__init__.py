@@ -1,0 +1 @@
+"""Where rows go: the partitioned fact table and ledger, CSV exports, JDBC tables."""
