@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.operators.partitioning import MAX_BROADCAST_NAMES, semi_join_bounded
+
 SITE_FOLDER = r"^landing/[^/]+$"
 _DATED_NAME = r"^(\d{4}-\d{2}-\d{2})"
 _MICROS_PER_DAY = 86_400_000_000
@@ -77,8 +79,8 @@ def duplicate_base_names(files: DataFrame) -> DataFrame:
     """
     meta = files.select("file_id", "folder", "file_name")
     dup_names = meta.groupBy("file_name").agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
-    dups = files.select("file_id", "folder", "file_name", "content").join(
-        dup_names.select("file_name"), "file_name", "left_semi"
+    dups = semi_join_bounded(
+        files.select("file_id", "folder", "file_name", "content"), dup_names, "file_name", MAX_BROADCAST_NAMES
     )
     return (
         dups.withColumn("_digest", F.sha2(F.col("content"), 256))

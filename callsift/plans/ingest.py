@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from callsift.operators import cleaning
 from callsift.operators import parsing as po
 from callsift.operators.files import is_csv_name
-from callsift.operators.partitioning import spread
+from callsift.operators.partitioning import MAX_BROADCAST_IDS, semi_join_bounded, spread
 from callsift.profiles import STANDARD, Profile, get_profile
 from callsift.schema import FACT_COLUMNS, LOAD_REPORT_SCHEMA
 from callsift.sinks import facts as fs
@@ -72,7 +72,9 @@ def load_decisions(
 def parse_tried(files: DataFrame, decisions: DataFrame, profile: Profile) -> DataFrame:
     """Tried files parsed, with the reason each one cannot load (NULL when it can)."""
     tried_ids = decisions.where("tried").select("file_id")
-    content = files.join(tried_ids, "file_id", "left_semi").select("file_id", "file_name", "length", "content")
+    content = semi_join_bounded(files, tried_ids, "file_id", MAX_BROADCAST_IDS).select(
+        "file_id", "file_name", "length", "content"
+    )
     parsed = po.parse_files(spread(content), profile)
     problem = F.when(F.col("length") == 0, F.lit("empty file")).otherwise(po.header_problem(F.col("header")))
     return parsed.withColumn("problem", problem)
