@@ -31,7 +31,7 @@ _ANY = r"[\s\S]"
 def field_pattern(escape: bool) -> str:
     """One raw field (possibly empty), up to but not including its separator."""
     if escape:
-        quoted = rf'"(?:[^"\\]++|""|\\{_ANY})*+(?:"|$)(?:[^,\\\r\n]++|\\{_ANY})*+'
+        quoted = rf'"(?:[^"\\]++|""|\\{_ANY})*+(?:"|$)(?:[^,\r\n](?:[^,\\\r\n]++|\\{_ANY})*+)?'
         plain = rf'(?:[^,"\\\r\n]|\\{_ANY})(?:[^,\\\r\n]++|\\{_ANY})*+'
     else:
         quoted = r'"(?:[^"]++|"")*+(?:"|$)[^,\r\n]*+'
@@ -62,9 +62,13 @@ def first_record(text: Column | str, escape: bool) -> Column:
 def _unquote(f: Column, escape: bool) -> Column:
     if escape:
         inner = rf'^"((?:[^"\\]++|""|\\{_ANY})*+)"?({_ANY}*)$'
+        trailing = F.regexp_extract(f, inner, 2)
         quoted = F.concat(
             F.regexp_replace(F.regexp_extract(f, inner, 1), rf'"(")|\\({_ANY})', "$1$2"),
-            F.regexp_replace(F.regexp_extract(f, inner, 2), rf"\\({_ANY})", "$1"),
+            # The first character after a closing quote is taken as it is, even a
+            # backslash; escapes apply from the next one on.
+            F.substring(trailing, 1, 1),
+            F.regexp_replace(F.substring(trailing, 2, 2147483647), rf"\\({_ANY})", "$1"),
         )
         plain = F.regexp_replace(f, rf"\\({_ANY})", "$1")
     else:
