@@ -43,6 +43,7 @@ def clean_calls(
     dayfirst: bool = False,
     keep=("line_id", "source_file", "line_no"),
     strict: bool = False,
+    keep_comment: bool = False,
 ) -> DataFrame:
     """Clean and type raw call records.
 
@@ -50,7 +51,8 @@ def clean_calls(
     whitespace is stripped and an empty result becomes NULL. Then ``date_appel`` is
     parsed, the six integer fields are typed, and ``semaine`` (ISO week),
     ``datetime_appel`` and ``numero_telephone_clean`` are added. The comment column is
-    dropped; raw fields missing from ``df`` come out as NULL. Columns named in ``keep``
+    dropped unless ``keep_comment`` (then it is cleaned as text and placed after the raw
+    fields); raw fields missing from ``df`` come out as NULL. Columns named in ``keep``
     are copied unchanged in front. With ``strict``, an integer field holding text that
     is not a whole 64-bit number (such as '12.5') fails the job instead of becoming NULL.
 
@@ -67,7 +69,8 @@ def clean_calls(
             return tx.clean_text(F.col(name), profile.null_tokens)
         return F.lit(None).cast("string")
 
-    trimmed = df.select(*kept, *[raw(c).alias(c) for c in RAW_CALL_COLUMNS])
+    text = RAW_CALL_COLUMNS + ((COMMENT_COLUMN,) if keep_comment else ())
+    trimmed = df.select(*kept, *[raw(c).alias(c) for c in text])
     def integer(c: str):
         typed = ty.to_int64(c)
         if not strict:
@@ -84,12 +87,12 @@ def clean_calls(
             else integer(c).alias(c)
             if c in INTEGER_COLUMNS
             else F.col(c)
-            for c in RAW_CALL_COLUMNS
+            for c in text
         ],
     )
     return typed.select(
         *kept,
-        *RAW_CALL_COLUMNS,
+        *text,
         ty.iso_week("date_appel").alias("semaine"),
         ty.call_timestamp("date_appel", "heure_appel").alias("datetime_appel"),
         ty.phone_digits("numero_telephone").alias("numero_telephone_clean"),

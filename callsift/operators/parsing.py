@@ -17,7 +17,7 @@ from callsift.functions import encoding as en
 from callsift.functions import text as tx
 from callsift.operators.files import is_csv_name
 from callsift.profiles import STANDARD, Profile, get_profile
-from callsift.schema import RAW_CALL_COLUMNS
+from callsift.schema import COMMENT_COLUMN, RAW_CALL_COLUMNS
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -110,10 +110,17 @@ def is_comment_field(h: Column) -> Column:
     return tx.is_comment_name(h)
 
 
-def header_problem(header: Column, allowed=RAW_CALL_COLUMNS) -> Column:
+def header_problem(header: Column, allowed=RAW_CALL_COLUMNS, keep_comment: bool = False) -> Column:
     """Why a header cannot load, or NULL: comment columns aside, every sanitised name
-    must be non-empty, unique and one of the table's raw call columns."""
-    names = sanitized(F.filter(header, lambda h: ~is_comment_field(h)))
+    must be non-empty, unique and one of the table's raw call columns.
+
+    With ``keep_comment`` a comment column is one of the table's columns: its name is
+    sanitised and checked like the others."""
+    if keep_comment:
+        names = sanitized(F.transform(header, lambda h: F.when(is_comment_field(h), F.lit(COMMENT_COLUMN)).otherwise(h)))
+        allowed = tuple(allowed) + (COMMENT_COLUMN,)
+    else:
+        names = sanitized(F.filter(header, lambda h: ~is_comment_field(h)))
     empty = F.exists(names, lambda n: n == "")
     repeated = F.size(F.array_distinct(names)) < F.size(names)
     allowed_arr = F.array(*[F.lit(c) for c in allowed])

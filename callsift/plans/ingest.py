@@ -28,7 +28,15 @@ from callsift.operators import parsing as po
 from callsift.operators.files import is_csv_name
 from callsift.operators.partitioning import MAX_BROADCAST_IDS, semi_join_bounded, spread
 from callsift.profiles import STANDARD, Profile, get_profile
-from callsift.schema import FACT_COLUMNS, LOAD_REPORT_SCHEMA
+from callsift.schema import (
+    COMMENT_COLUMN,
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    FACT_WITH_COMMENT_COLUMNS,
+    FACT_WITH_COMMENT_SCHEMA,
+    LOAD_REPORT_SCHEMA,
+    RAW_CALL_COLUMNS,
+)
 from callsift.sinks import facts as fs
 
 
@@ -69,22 +77,25 @@ def load_decisions(
     return ranked.select("file_id", "folder", "file_name", "landed_at", "length", tried.alias("tried"))
 
 
-def parse_tried(files: DataFrame, decisions: DataFrame, profile: Profile) -> DataFrame:
+def parse_tried(files: DataFrame, decisions: DataFrame, profile: Profile, keep_comment: bool = False) -> DataFrame:
     """Tried files parsed, with the reason each one cannot load (NULL when it can)."""
     tried_ids = decisions.where("tried").select("file_id")
     content = semi_join_bounded(files, tried_ids, "file_id", MAX_BROADCAST_IDS).select(
         "file_id", "file_name", "length", "content"
     )
     parsed = po.parse_files(spread(content), profile)
-    problem = F.when(F.col("length") == 0, F.lit("empty file")).otherwise(po.header_problem(F.col("header")))
+    check = po.header_problem(F.col("header"), keep_comment=keep_comment)
+    problem = F.when(F.col("length") == 0, F.lit("empty file")).otherwise(check)
     return parsed.withColumn("problem", problem)
 
 
-def fact_rows(parsed: DataFrame, profile: Profile, dayfirst: bool = False) -> DataFrame:
+def fact_rows(parsed: DataFrame, profile: Profile, dayfirst: bool = False, keep_comment: bool = False) -> DataFrame:
     """Clean fact rows of every loadable file, ``source_file`` = its base name."""
     records = po.explode_records(parsed.where(F.col("problem").isNull()), keep=("file_name",))
-    raw = po.bind_by_name(records, keep=(F.col("file_name").alias("source_file"),))
-    return cleaning.clean_calls(raw, profile, dayfirst=dayfirst, keep=("source_file",)).select(*FACT_COLUMNS)
+    columns = RAW_CALL_COLUMNS + ((COMMENT_COLUMN,) if keep_comment else ())
+    raw = po.bind_by_name(records, columns=columns, keep=(F.col("file_name").alias("source_file"),))
+    cleaned = cleaning.clean_calls(raw, profile, dayfirst=dayfirst, keep=("source_file",), keep_comment=keep_comment)
+    return cleaned.select(*(FACT_WITH_COMMENT_COLUMNS if keep_comment else FACT_COLUMNS))
 
 
 def long_rows(files: DataFrame, decisions: DataFrame, profile: Profile) -> DataFrame:
@@ -141,6 +152,7 @@ def load_files(
     dayfirst: bool = False,
     tried_before: DataFrame | None = None,
     rejects: str | None = None,
+    include_comment: bool = False,
 ) -> DataFrame:
     """Load new landed files into the fact table; return the per-file load report.
 
@@ -150,18 +162,25 @@ def load_files(
     before its ledger step would leave them. With ``rejects``, records of loadable
     files that have more fields than their header are also written there, with their
     raw text and a reason, whether the profile truncates or drops them.
+
+    ``include_comment`` keeps a comment column (any case) in a table whose schema has
+    ``commentaire``; free text may hold separators, so long rows are then dropped.
     """
     profile = get_profile(profile)
+    if include_comment:
+        profile = Profile(**{**profile.__dict__, "drop_long_rows": True})
+    schema = FACT_WITH_COMMENT_SCHEMA if include_comment else FACT_SCHEMA
     fs.seed_ledger(spark, targets.ledger, initial_ledger)
     ledger = fs.read_ledger(spark, targets.ledger)
 
     decisions = load_decisions(files, ledger, candidates, tried_before).persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = parse_tried(files, decisions, profile).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_tried(files, decisions, profile, include_comment).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # When every file is skipped (a repeat run), decided on metadata alone, no
         # bytes are read and nothing is written to the table.
         if not decisions.where("tried").isEmpty():
-            fs.write_fact_rows(spark, fact_rows(parsed, profile, dayfirst), targets.table)
+            rows = fact_rows(parsed, profile, dayfirst, include_comment)
+            fs.write_fact_rows(spark, rows, targets.table, schema=schema)
             if rejects is not None:
                 long_rows(files, decisions, profile).write.mode("append").parquet(rejects)
         report = load_report(decisions, parsed)

@@ -63,6 +63,12 @@ FACT_SCHEMA = T.StructType(
     [T.StructField(c, _TYPES.get(c, T.StringType()), True) for c in FACT_COLUMNS]
 )
 
+# The fact table of loads that keep the comment: the comment follows the raw fields.
+FACT_WITH_COMMENT_COLUMNS = RAW_CALL_COLUMNS + (COMMENT_COLUMN,) + DERIVED_COLUMNS + ("source_file",)
+FACT_WITH_COMMENT_SCHEMA = T.StructType(
+    [T.StructField(c, _TYPES.get(c, T.StringType()), True) for c in FACT_WITH_COMMENT_COLUMNS]
+)
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), False),

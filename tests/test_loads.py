@@ -199,3 +199,15 @@ def test_ragged_rows_and_quarantine(spark, profile, loaded):
     assert got == want
     bad = [(r.source_file, r.raw_line, r.fields, r.reason) for r in spark.read.parquet(rejects).collect()]
     assert bad == [("r.csv", "6,7,8,9", 4, "too_many_fields")]
+
+
+def test_keeping_the_comment(spark):
+    t = targets(spark)
+    extra = GOLDEN + "2025-09-02,09:00:00,0199000006,3000,1,2,3,1006,1,agent c,trop, de champs,x\n"
+    files = landed(spark, [("landing/cc001", "c.csv", extra.encode())])
+    report = load_files(spark, files, t, initial_ledger=empty_ledger(spark), include_comment=True).first()
+    assert (report.status, report.rows) == ("success", 5)
+    table = fs.read_fact_table(spark, t.table)
+    assert table.columns.index("commentaire") == 11
+    got = {r.indice: r.commentaire for r in table.collect()}
+    assert got == {1001: "ok", 1002: "rappel, demain", 1003: "ligne 1\nligne 2", 1004: None, 1005: 'il a dit "non"'}
