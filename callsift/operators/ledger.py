@@ -40,18 +40,14 @@ def ledger_reconciliation(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def skip_imported(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files whose base name is not in the ledger (exact match, folder ignored)."""
-    names = ledger.select("file_name").distinct()
-    return files.join(names, "file_name", "left_anti")
-
-
-def record_files(ledger: DataFrame, loaded_names: DataFrame, at_column=None) -> DataFrame:
-    """The ledger plus each newly loaded name once; existing rows keep their time."""
-    new = (
-        loaded_names.select("file_name")
-        .distinct()
-        .join(ledger.select("file_name"), "file_name", "left_anti")
-        .withColumn("imported_at", at_column if at_column is not None else F.current_timestamp())
-    )
-    return ledger.select("file_name", "imported_at").unionByName(new)
+def import_delay(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per recorded file name that landed: first landing, recording time and the delay.
+
+    The first landing is the earliest ``landed_at`` among files of that name; the
+    delay is in hours (negative when a name was recorded before any copy landed).
+    Landed files are reduced to one row per name before the join.
+    """
+    first = files.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
+    joined = ledger.select("file_name", "imported_at").join(first, "file_name")
+    hours = (F.unix_micros("imported_at") - F.unix_micros("first_landed_at")) / F.lit(3_600_000_000)
+    return joined.select("file_name", "first_landed_at", "imported_at", hours.cast("double").alias("delay_hours"))

@@ -116,6 +116,11 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_reconciliation(_facts(spark, data_dir), tables.import_ledger(spark, data_dir))
 
 
+def import_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between a file's first landing and its recording in the ledger."""
+    return ledger.import_delay(tables.drop_files(spark, data_dir), tables.import_ledger(spark, data_dir))
+
+
 def export_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received export request replayed: the rows its export would hold."""
     return requests.export_request_rows(tables.export_requests(spark, data_dir), _facts(spark, data_dir))
@@ -224,6 +229,14 @@ FROM f FULL OUTER JOIN l ON f.file_name = l.file_name
 WHERE (f.file_name IS NULL) <> (l.file_name IS NULL)
 """
 
+IMPORT_DELAY_SQL = """
+SELECT l.file_name, f.first_landed_at, l.imported_at,
+       (epoch_us(l.imported_at) - epoch_us(f.first_landed_at)) / 3600000000.0 AS delay_hours
+FROM import_ledger l
+JOIN (SELECT file_name, min(landed_at) AS first_landed_at FROM drop_files GROUP BY file_name) f
+  ON l.file_name = f.file_name
+"""
+
 EXPORT_REQUESTS_RUN_SQL = r"""
 WITH r AS (
   SELECT request_id, route, start_value AS s,
