@@ -77,7 +77,11 @@ def dedupe_stream(lines: DataFrame, output: str, checkpoint: str, available_now:
         spark = batch.sparkSession
         firsts = first_staged_copies(batch.select(*cols))
         if path_exists(spark, output):
-            seen = spark.read.parquet(output).where(F.col("_batch") < batch_id).select(*RECORD_KEY)
+            kept = spark.read.parquet(output).where(F.col("_batch") < batch_id).select(*RECORD_KEY)
+            # A semi join on the partition column lets Spark prune the kept table to the
+            # files this batch touches (dynamic partition pruning) before the anti join.
+            touched = batch.select("source_file").distinct()
+            seen = kept.join(touched, "source_file", "left_semi")
             firsts = firsts.join(seen, list(RECORD_KEY), "left_anti")
         (
             _batch_partition(firsts, batch_id)
