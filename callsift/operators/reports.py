@@ -88,8 +88,9 @@ def repeat_callers(facts: DataFrame, min_calls: int = 3) -> DataFrame:
 def top_callers(facts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` caller numbers with the most calls; ties by number in code-point order.
 
-    ``orderBy(...).limit(k)`` plans as a per-partition top-k merged on the driver side
-    of the stage (TakeOrderedAndProject), so no global sort of all callers happens.
+    ``orderBy(...).limit(k)`` plans as TakeOrderedAndProject: each partition keeps its
+    own top ``k`` and only those rows are merged, so no global sort of all callers
+    happens.
     """
     counts = (
         facts.where(F.col("numero_telephone_clean").isNotNull())
