@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callsift.operators import cleaning
 from callsift.operators.dedupe import RECORD_KEY, first_staged_copies
 from callsift.plans.ingest import LoadTargets, load_files
-from callsift.profiles import STANDARD
+from callsift.profiles import STANDARD, Profile
 from callsift.session import is_directory, path_exists
 from callsift.sinks import facts as fs
 
@@ -123,8 +123,9 @@ def ingest_stream(
     checkpoint: str,
     initial_ledger: DataFrame | None = None,
     available_now: bool = True,
+    profile: str | Profile = STANDARD,
 ) -> StreamingQuery:
-    """Load each newly landed CSV file once, as the batch load does.
+    """Load each newly landed CSV file once, as the batch load does (either profile).
 
     Each micro-batch runs the load over the files it brings, with the ledger as it
     stands. A name tried by an earlier batch (loaded or failed) is skipped, as a later
@@ -143,6 +144,7 @@ def ingest_stream(
             spark,
             batch,
             batch_targets,
+            profile=profile,
             initial_ledger=initial_ledger,
             tried_before=tried_before,
         )
