@@ -262,3 +262,13 @@ every_day AS (
 SELECT e.folder, e.day AS missing_date FROM every_day e
 WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.folder = e.folder AND k.day = e.day)
 """
+
+ENCODING_PROFILE_SQL = """
+SELECT file_id, CASE
+  WHEN length = 0 THEN NULL
+  WHEN starts_with(hex(content), 'EFBBBF') THEN 'utf-8-sig'
+  WHEN starts_with(hex(content), 'FFFE') OR starts_with(hex(content), 'FEFF') THEN 'utf-16'
+  WHEN try(decode(content)) IS NOT NULL THEN 'utf-8'
+  ELSE 'cp1252' END AS encoding
+FROM drop_files
+"""
