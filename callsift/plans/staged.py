@@ -183,3 +183,33 @@ _WS = tx.WHITESPACE_CLASS
 TRIM_BLANK_TO_NULL_SQL = "SELECT line_id, " + ", ".join(
     f"nullif(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'), '') AS {c}" for c in STAGED_TEXT_COLUMNS
 ) + " FROM call_lines"
+
+
+def _trimmed_sql(c: str) -> str:
+    tokens = ", ".join("'" + t + "'" for t in STANDARD.null_tokens)
+    return f"nullif(regexp_replace(CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+
+
+def _date_sql(dayfirst: bool) -> str:
+    last = "%d/%m/%Y" if dayfirst else "%m/%d/%Y"
+    layouts = [
+        ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
+        ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+        ("[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "%Y/%m/%d"),
+        ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", last),
+    ]
+    tries = ", ".join(f"CASE WHEN regexp_full_match(v, '{g}') THEN try_strptime(v, '{f}') END" for g, f in layouts)
+    return f"SELECT line_id, CAST(coalesce({tries}) AS DATE) AS date_appel FROM (SELECT line_id, {_trimmed_sql('date_appel')} AS v FROM call_lines)"
+
+
+PARSE_CALL_DATE_SQL = _date_sql(dayfirst=False)
+PARSE_CALL_DATE_DAYFIRST_SQL = _date_sql(dayfirst=True)
+ISO_WEEK_SQL = f"SELECT line_id, date_appel, CAST(week(date_appel) AS INTEGER) AS semaine FROM ({PARSE_CALL_DATE_SQL})"
+ISO_WEEK_YEAR_SQL = (
+    "SELECT line_id, date_appel, CAST(week(date_appel) AS INTEGER) AS semaine, "
+    f"CAST(isoyear(date_appel) AS INTEGER) AS iso_year FROM ({PARSE_CALL_DATE_SQL})"
+)
+NORMALIZE_PHONE_SQL = (
+    "SELECT line_id, p AS numero_telephone, nullif(regexp_replace(p, '\\P{Nd}', '', 'g'), '') AS numero_telephone_clean "
+    f"FROM (SELECT line_id, {_trimmed_sql('numero_telephone')} AS p FROM call_lines)"
+)
