@@ -213,3 +213,16 @@ NORMALIZE_PHONE_SQL = (
     "SELECT line_id, p AS numero_telephone, nullif(regexp_replace(p, '\\P{Nd}', '', 'g'), '') AS numero_telephone_clean "
     f"FROM (SELECT line_id, {_trimmed_sql('numero_telephone')} AS p FROM call_lines)"
 )
+
+
+def _int_sql(c: str) -> str:
+    number = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    exact = f"try_cast({c} AS DECIMAL(38,18))"
+    whole = f"{exact} % 1 = 0 AND try_cast({c} AS DOUBLE) % 1 = 0"
+    return f"CASE WHEN regexp_full_match({c}, '{number}') AND {whole} THEN try_cast({exact} AS BIGINT) END AS {c}"
+
+
+COERCE_INTEGERS_SQL = (
+    f"SELECT line_id, {', '.join(_int_sql(c) for c in INTEGER_COLUMNS)} FROM "
+    f"(SELECT line_id, {', '.join(_trimmed_sql(c) + ' AS ' + c for c in INTEGER_COLUMNS)} FROM call_lines)"
+)
