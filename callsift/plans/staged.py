@@ -190,7 +190,7 @@ def _trimmed_sql(c: str) -> str:
     return f"nullif(regexp_replace(CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END, '^{_WS}+|{_WS}+$', '', 'g'), '')"
 
 
-def _date_sql(dayfirst: bool) -> str:
+def _date_expr(v: str, dayfirst: bool) -> str:
     last = "%d/%m/%Y" if dayfirst else "%m/%d/%Y"
     layouts = [
         ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
@@ -198,8 +198,15 @@ def _date_sql(dayfirst: bool) -> str:
         ("[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "%Y/%m/%d"),
         ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", last),
     ]
-    tries = ", ".join(f"CASE WHEN regexp_full_match(v, '{g}') THEN try_strptime(v, '{f}') END" for g, f in layouts)
-    return f"SELECT line_id, CAST(coalesce({tries}) AS DATE) AS date_appel FROM (SELECT line_id, {_trimmed_sql('date_appel')} AS v FROM call_lines)"
+    tries = ", ".join(f"CASE WHEN regexp_full_match({v}, '{g}') THEN try_strptime({v}, '{f}') END" for g, f in layouts)
+    return f"CAST(coalesce({tries}) AS DATE)"
+
+
+def _date_sql(dayfirst: bool) -> str:
+    return (
+        f"SELECT line_id, {_date_expr('v', dayfirst)} AS date_appel "
+        f"FROM (SELECT line_id, {_trimmed_sql('date_appel')} AS v FROM call_lines)"
+    )
 
 
 PARSE_CALL_DATE_SQL = _date_sql(dayfirst=False)
@@ -226,3 +233,47 @@ COERCE_INTEGERS_SQL = (
     f"SELECT line_id, {', '.join(_int_sql(c) for c in INTEGER_COLUMNS)} FROM "
     f"(SELECT line_id, {', '.join(_trimmed_sql(c) + ' AS ' + c for c in INTEGER_COLUMNS)} FROM call_lines)"
 )
+
+
+def _timestamp_sql(d: str, t: str) -> str:
+    time = "([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,9})?)?"
+    seconds = f"CAST(coalesce(nullif(substr(split_part({t}, ':', 3), 1, 9), ''), '0') AS DECIMAL(8,6))"
+    offset = (
+        f"to_hours(CAST(split_part({t}, ':', 1) AS BIGINT)) + to_minutes(CAST(split_part({t}, ':', 2) AS BIGINT)) "
+        f"+ to_microseconds(CAST({seconds} * 1000000 AS BIGINT))"
+    )
+    return (
+        f"CASE WHEN {d} IS NULL THEN NULL WHEN {t} IS NULL THEN CAST({d} AS TIMESTAMP) "
+        f"WHEN regexp_full_match({t}, '{time}') THEN CAST({d} AS TIMESTAMP) + {offset} END"
+    )
+
+
+def _clean_sql(tokens) -> str:
+    quoted = ", ".join("'" + x.replace("'", "''") + "'" for x in tokens)
+
+    def trimmed(c):
+        return f"nullif(regexp_replace(CASE WHEN {c} IN ({quoted}) THEN NULL ELSE {c} END, '^{_WS}+|{_WS}+$', '', 'g'), '') AS {c}"
+
+    raw = ", ".join(trimmed(c) for c in ("date_appel", "heure_appel", "numero_telephone", *INTEGER_COLUMNS,
+                                         "nom_agent", "type_appel"))
+    typed = (
+        f"SELECT line_id, source_file, line_no, {_date_expr('date_appel', False)} AS date_appel, heure_appel, numero_telephone, "
+        f"{', '.join(_int_sql(c) for c in INTEGER_COLUMNS)}, nom_agent, type_appel "
+        f"FROM (SELECT line_id, source_file, line_no, {raw} FROM call_lines)"
+    )
+    return (
+        "SELECT line_id, source_file, line_no, date_appel, heure_appel, numero_telephone, "
+        f"{', '.join(INTEGER_COLUMNS)}, nom_agent, type_appel, CAST(week(date_appel) AS INTEGER) AS semaine, "
+        f"{_timestamp_sql('date_appel', 'heure_appel')} AS datetime_appel, "
+        "nullif(regexp_replace(numero_telephone, '\\P{Nd}', '', 'g'), '') AS numero_telephone_clean "
+        f"FROM ({typed})"
+    )
+
+
+CLEAN_CALLS_SQL = _clean_sql(STANDARD.null_tokens)
+CLEAN_CALLS_LINE_CUT_SQL = _clean_sql(LINE_CUT.null_tokens)
+CLEANED_CALLS_IN_WEEKS_SQL = f"SELECT * FROM ({CLEAN_CALLS_SQL}) WHERE semaine BETWEEN 2 AND 3"
+CALL_TIMESTAMP_SQL = (
+    "SELECT line_id, date_appel, heure_appel, "
+    f"{_timestamp_sql('date_appel', 'heure_appel')} AS datetime_appel FROM ({CLEAN_CALLS_SQL})"
+)
