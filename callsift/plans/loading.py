@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators import cleaning
+from callsift.plans import staged as staged_sql
 from callsift.operators.dedupe import first_staged_copies
 from callsift.operators.files import is_csv_name, is_site_folder
 from callsift.plans.ingest import LoadTargets, load_files, report_columns
@@ -225,3 +226,26 @@ def jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None, tabl
         url = f"jdbc:derby:memory:{new_run_dir(spark, 'jdbc').rsplit('/', 1)[-1].replace('-', '_')};create=true"
     append_jdbc(rows, url, table)
     return read_jdbc(spark, url, table)
+
+
+# SQL stating the merged fact tables (DuckDB dialect), over the tables as views by name.
+
+_FACTS = ", ".join(FACT_COLUMNS)
+
+
+def _merge_sql(replaced: str) -> str:
+    firsts = (
+        "SELECT * EXCLUDE (copy_no) FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no "
+        f"ORDER BY landed_at, line_id) AS copy_no FROM call_lines WHERE source_file IN ({replaced})) WHERE copy_no = 1"
+    )
+    cleaned = staged_sql.clean_calls_sql(f"({firsts})")
+    return (
+        f"SELECT {_FACTS} FROM call_facts WHERE source_file NOT IN ({replaced}) "
+        f"UNION ALL SELECT {_FACTS} FROM ({cleaned})"
+    )
+
+
+LOAD_STAGED_LINES_SQL = _merge_sql(
+    "SELECT DISTINCT source_file FROM call_lines WHERE source_file NOT IN (SELECT file_name FROM import_ledger)"
+)
+RELOAD_RESENT_FILES_SQL = _merge_sql("SELECT DISTINCT source_file FROM call_lines")

@@ -248,7 +248,7 @@ def _timestamp_sql(d: str, t: str) -> str:
     )
 
 
-def _clean_sql(tokens) -> str:
+def _clean_sql(tokens, source: str = "call_lines") -> str:
     quoted = ", ".join("'" + x.replace("'", "''") + "'" for x in tokens)
 
     def trimmed(c):
@@ -259,7 +259,7 @@ def _clean_sql(tokens) -> str:
     typed = (
         f"SELECT line_id, source_file, line_no, {_date_expr('date_appel', False)} AS date_appel, heure_appel, numero_telephone, "
         f"{', '.join(_int_sql(c) for c in INTEGER_COLUMNS)}, nom_agent, type_appel "
-        f"FROM (SELECT line_id, source_file, line_no, {raw} FROM call_lines)"
+        f"FROM (SELECT line_id, source_file, line_no, {raw} FROM {source})"
     )
     return (
         "SELECT line_id, source_file, line_no, date_appel, heure_appel, numero_telephone, "
@@ -277,3 +277,28 @@ CALL_TIMESTAMP_SQL = (
     "SELECT line_id, date_appel, heure_appel, "
     f"{_timestamp_sql('date_appel', 'heure_appel')} AS datetime_appel FROM ({CLEAN_CALLS_SQL})"
 )
+
+
+_TIME_SQL = "([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,9})?)?"
+
+CLEANING_QUALITY_REPORT_SQL = f"""
+SELECT source_file, count(*) AS rows,
+  CAST(sum(CASE WHEN d IS NOT NULL AND {_date_expr('d', False)} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS bad_dates,
+  CAST(sum(CASE WHEN t IS NOT NULL AND NOT regexp_full_match(t, '{_TIME_SQL}') THEN 1 ELSE 0 END) AS BIGINT) AS bad_times,
+  CAST(sum({' + '.join(f"CASE WHEN {c} IS NOT NULL AND i_{c} IS NULL THEN 1 ELSE 0 END" for c in INTEGER_COLUMNS)})
+       AS BIGINT) AS bad_integers,
+  CAST(sum(CASE WHEN p IS NOT NULL AND regexp_replace(p, '\\P{{Nd}}', '', 'g') = '' THEN 1 ELSE 0 END) AS BIGINT)
+       AS no_phone_digits
+FROM (
+  SELECT *, {', '.join(_int_sql(c).replace(f' AS {c}', f' AS i_{c}') for c in INTEGER_COLUMNS)}
+  FROM (SELECT source_file, {_trimmed_sql('date_appel')} AS d, {_trimmed_sql('heure_appel')} AS t,
+               {_trimmed_sql('numero_telephone')} AS p, {', '.join(_trimmed_sql(c) + ' AS ' + c for c in INTEGER_COLUMNS)}
+        FROM call_lines))
+GROUP BY source_file
+"""
+
+
+
+def clean_calls_sql(source: str = "call_lines") -> str:
+    """The standard cleaning statement over any relation of staged lines."""
+    return _clean_sql(STANDARD.null_tokens, source)
