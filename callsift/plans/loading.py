@@ -249,3 +249,6 @@ LOAD_STAGED_LINES_SQL = _merge_sql(
     "SELECT DISTINCT source_file FROM call_lines WHERE source_file NOT IN (SELECT file_name FROM import_ledger)"
 )
 RELOAD_RESENT_FILES_SQL = _merge_sql("SELECT DISTINCT source_file FROM call_lines")
+
+BULK_APPEND_SQL = f"SELECT {_FACTS} FROM ({staged_sql.clean_calls_sql()})"
+JDBC_APPEND_SQL = BULK_APPEND_SQL

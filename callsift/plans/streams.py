@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.plans import staged
 from callsift.plans.ingest import LoadTargets
 from callsift.session import new_run_dir
 from callsift.sources import tables
@@ -52,3 +53,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = st.ingest_stream(files, targets, f"{run}/_checkpoint", initial_ledger=tables.import_ledger(spark, data_dir))
     st.run_to_end(query)
     return st.read_facts(spark, targets)
+
+
+# SQL stating what each stream holds once all input has arrived (DuckDB dialect).
+
+STREAMING_CLEAN_CALLS_SQL = staged.CLEAN_CALLS_SQL
+STREAMING_DEDUPE_LINES_SQL = (
+    f"SELECT line_id, source_file, line_no, landed_at FROM ({staged.DEDUPE_STAGED_LINES_SQL})"
+)
+STREAMING_CALLS_PER_DAY_SQL = (
+    f"SELECT date_appel, count(*) AS calls FROM ({staged.CLEAN_CALLS_SQL}) WHERE date_appel IS NOT NULL GROUP BY 1"
+)
