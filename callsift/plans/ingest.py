@@ -178,7 +178,8 @@ def load_files(
     try:
         # When every file is skipped (a repeat run), decided on metadata alone, no
         # bytes are read and nothing is written to the table.
-        if not decisions.where("tried").isEmpty():
+        tried_any = not decisions.where("tried").isEmpty()
+        if tried_any:
             rows = fact_rows(parsed, profile, dayfirst, include_comment)
             fs.write_fact_rows(spark, rows, targets.table, schema=schema)
             if rejects is not None:
@@ -190,7 +191,7 @@ def load_files(
         decisions.unpersist()
 
     written = spark.read.parquet(targets.report)
-    if record:
+    if record and tried_any:
         loaded = written.where(F.col("status") == "success").select(F.col("file").alias("file_name"))
         fs.append_to_ledger(spark, targets.ledger, loaded)
     return written
