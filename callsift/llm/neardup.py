@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.llm.components import components
@@ -74,23 +74,29 @@ def _sets(column: pa.Array) -> Iterator[np.ndarray]:
         yield from (np.unique(shingles[a:b]) for a, b in zip(at, at[1:]))
 
 
+def row_key() -> Column:
+    """A hash that tells documents apart by id and text; repeated rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def with_signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set, null if empty), ``sketch`` and ``signatures``."""
+    """``doc_id``, ``key`` (of the row), ``n_shingles``, ``node`` (a hash of the whole set, null if empty), ``sketch`` and ``signatures``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, sketches, signed = [], [], [], []
-            for s in _sets(batch.column(1)):
+            for s in _sets(batch.column(2)):
                 sizes.append(len(s))
                 nodes.append(int(mix(np.cumsum(mix(s ^ _U(0x5851F42D4C957F2D)))[-1:]).astype(np.int64)[0]) if len(s) else None)
                 sketches.append(sketch(s) if len(s) else None)
                 signed.append(signatures(s).astype(np.int64) if len(s) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "sketch", "signatures"],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
+                ["doc_id", "key", "n_shingles", "node", "sketch", "signatures"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()).mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, sketch bigint, signatures array<bigint>")
+    schema = "doc_id bigint, key bigint, n_shingles bigint, node bigint, sketch bigint, signatures array<bigint>"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), utf8()).mapInArrow(run, schema)
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,21 +150,16 @@ def similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "_left", "_right").mapInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document.
-
-    A-Z count as a-z. A text of fewer than five words is one shingle; a null text or one
-    without words has an empty set and is linked with nothing, so it is its own component.
-    Rows with a null id take part, and their component is that of the others. Rows with
-    equal ids each give a row. Other columns are not looked at.
-    """
+def grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``key``, ``n_shingles`` and ``component`` (null without words) of every document."""
     signed = stored(with_signatures(docs), "near-sets")
     # Copies collapse here, in each task before anything is shuffled.
-    nodes = stored(signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("signatures").alias("signatures")), "near-nodes")
+    nodes = stored(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("signatures").alias("signatures")), "near-nodes")
     pairs = stored(candidates(nodes), "near-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "doc_id")
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text")).join(wanted, "doc_id").select("node", "text"), "near-texts")
+    wanted = nodes.join(ends, "node").select("node", "key")
+    texts = docs.select(row_key().alias("key"), utf8().alias("text")).join(wanted, "key").dropDuplicates(["key"])
+    texts = stored(texts.select("node", "text"), "near-texts")
 
     # First each node with the partner it shares most buckets with, then all pairs that are still apart.
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
@@ -166,14 +167,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = components(links)
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
     apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null").select("a", "b")
-    links = links.union(stored(similar(apart, texts, percent), "near-links"))
-    found = components(links)
+    found = components(links.union(stored(similar(apart, texts, percent), "near-links")))
+    return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
+
 
-    label = signed.select("node", "doc_id").where("node is not null").groupBy("node").agg(F.min("doc_id").alias("low")).join(found, "node", "left")
-    label = label.withColumn("component", F.coalesce("component", "node"))
-    lowest = label.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = label.join(lowest, "component").select("node", "component_id")
-    return signed.select("doc_id", "n_shingles", "node").join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) of every document.
+
+    A-Z count as a-z. A text of fewer than five words is one shingle; a null text or one
+    without words has an empty set and is linked with nothing, so it is its own component.
+    Rows with a null id take part, and their component is that of the others. Rows with
+    equal ids each give a row. Other columns are not looked at.
+    """
+    rows = stored(grouped(docs, percent), "near-groups")
+    lowest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id, with all its columns.
+
+    Documents without words are no copies of one another and stay; of repeated rows one stays.
+    """
+    rows = grouped(docs, percent)
+    first = rows.groupBy(F.coalesce("component", "key").alias("_group"), F.isnull("component")).agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("_first"))
+    return docs.withColumn("_key", row_key()).join(first.select(F.col("_first.key").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

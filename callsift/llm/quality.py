@@ -134,6 +134,12 @@ def quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     return judged(with_counts(docs), references, limits)
 
 
+def good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The documents that the quality rules keep, with their own columns only."""
+    judged_docs = quality_rules(docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "text"), limits)
+    return judged_docs.where("kept").select("_doc.*")
+
+
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by the quality rules, with the counts behind each verdict."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
