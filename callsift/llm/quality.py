@@ -136,8 +136,10 @@ def quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
 
 def good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that the quality rules keep, with their own columns only."""
-    judged_docs = quality_rules(docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "text"), limits)
-    return judged_docs.where("kept").select("_doc.*")
+    verdicts = quality_rules(docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "text"), limits)
+    # The optimizer would rewrite a plain filter on the verdict in terms of the text, repeating
+    # each count wherever a later one mentions it; it doesn't look through an outer explode.
+    return verdicts.select(F.explode_outer(F.when(F.col("kept"), F.array("_doc"))).alias("_doc")).where("_doc is not null").select("_doc.*")
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
