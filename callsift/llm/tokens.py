@@ -108,15 +108,28 @@ def encoded(column: pa.Array, encoder: PieceEncoder) -> Iterator[np.ndarray]:
         first = last
 
 
-def train_dictionary(docs: DataFrame, definition: str, width: str, size: int = 65_536, sample_docs: int = 1_000, sample_chars: int = 2_000) -> bytes:
-    """A zstandard dictionary trained on the ids of a bounded random sample: the beginnings of ``sample_docs`` documents."""
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring(text_of(), 1, sample_chars).alias("text")).limit(sample_docs)
-    texts = [r["text"] for r in sample.collect()]
-    ids = [np.array(e.ids, width).tobytes() for e in load_tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)]
+def train_dictionary(docs: DataFrame, definition: str, size: int = 65_536, sample_docs: int = 1_000, sample_chars: int = 2_000) -> tuple[str, bytes]:
+    """The ids' width and a zstandard dictionary trained on the ids of a bounded random sample.
+
+    The sample is the beginnings of ``sample_docs`` documents. A task encodes it, so the
+    driver doesn't hold a tokenizer.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(definition)
+        width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        for batch in batches:
+            ids = [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([pa.array([width] * len(ids), pa.string()), pa.array(ids, pa.binary())], ["width", "ids"])
+
+    sample = docs.select("doc_id", F.substring(text_of(), 1, sample_chars).alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs)
+    rows = sample.select("text").mapInArrow(encode, "width string, ids binary").collect()
+    ids = [bytes(r["ids"]) for r in rows]
     try:
-        return zstandard.train_dictionary(size, ids).as_bytes()
-    except zstandard.ZstdError:  # too few samples to train on: they serve as they are
-        return b"".join(ids)[:size]
+        dictionary = zstandard.train_dictionary(size, ids).as_bytes()
+    except (zstandard.ZstdError, ValueError):  # too few samples to train on: they serve as they are
+        dictionary = b"".join(ids)[:size]
+    return (rows[0]["width"] if rows else "<u4"), dictionary
 
 
 def write_token_files(docs: DataFrame, folder: str, definition: str) -> None:
@@ -127,8 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str) -> None:
     written. An empty table gives an empty index. ``definition`` is a tokenizer's JSON.
     """
     spark = docs.sparkSession
-    width = "<u2" if load_tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
-    dictionary = train_dictionary(docs, definition, width)
+    width, dictionary = train_dictionary(docs, definition)
     fs, root = file_system(folder)
     fs.create_dir(f"{root}/shards", recursive=True)
     with fs.open_output_stream(f"{root}/dictionary.zstd") as out:
