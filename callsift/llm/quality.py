@@ -124,22 +124,34 @@ def judged(counted: DataFrame, references: DataFrame, limits: QualityLimits = Qu
     )
 
 
+def _verdicts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    references = stored(language_references(with_counts(docs.select("lang", "text")), limits), "quality-references")
+    return judged(with_counts(docs), references, limits)
+
+
+def _rows_where(df: DataFrame, keep: Column, row: Column) -> DataFrame:
+    """The fields of ``row`` where ``keep`` holds, computed before any later filter.
+
+    The optimizer would rewrite a plain filter on a verdict in terms of the text, repeating
+    each count wherever a later one mentions it; it doesn't look through an outer explode.
+    """
+    return df.select(F.explode_outer(F.when(keep, F.array(row))).alias("_row")).where("_row is not null").select("_row.*")
+
+
 def quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Every document with its counts, distances and verdict ``kept``.
 
     A null text counts as empty and fails; null languages form a language of their own.
     Input columns named like the added ones are replaced; equal rows get equal verdicts.
     """
-    references = stored(language_references(with_counts(docs.select("lang", "text")), limits), "quality-references")
-    return judged(with_counts(docs), references, limits)
+    verdicts = _verdicts(docs, limits)
+    return _rows_where(verdicts, F.lit(True), F.struct(*verdicts.columns))
 
 
 def good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that the quality rules keep, with their own columns only."""
-    verdicts = quality_rules(docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "text"), limits)
-    # The optimizer would rewrite a plain filter on the verdict in terms of the text, repeating
-    # each count wherever a later one mentions it; it doesn't look through an outer explode.
-    return verdicts.select(F.explode_outer(F.when(F.col("kept"), F.array("_doc"))).alias("_doc")).where("_doc is not null").select("_doc.*")
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "text")
+    return _rows_where(_verdicts(rows, limits), F.col("kept"), F.col("_doc"))
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
