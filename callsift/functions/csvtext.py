@@ -31,10 +31,11 @@ _ANY = r"[\s\S]"
 def field_pattern(escape: bool) -> str:
     """One raw field (possibly empty), up to but not including its separator."""
     if escape:
-        quoted = rf'"(?:[^"\\]++|""|\\{_ANY})*+(?:"|$)(?:[^,\r\n](?:[^,\\\r\n]++|\\{_ANY})*+)?'
-        plain = rf'(?:[^,"\\\r\n]|\\{_ANY})(?:[^,\\\r\n]++|\\{_ANY})*+'
+        escaped = rf"\\(?:{_ANY}|\z)"  # a backslash that ends the text stands for itself
+        quoted = rf'"(?:[^"\\]++|""|{escaped})*+(?:"|\z)(?:[^,\r\n](?:[^,\\\r\n]++|{escaped})*+)?'
+        plain = rf'(?:[^,"\\\r\n]|{escaped})(?:[^,\\\r\n]++|{escaped})*+'
     else:
-        quoted = r'"(?:[^"]++|"")*+(?:"|$)[^,\r\n]*+'
+        quoted = r'"(?:[^"]++|"")*+(?:"|\z)[^,\r\n]*+'
         plain = r'[^,"\r\n][^,\r\n]*+'
     return f"(?:{quoted}|{plain})?"
 
@@ -42,7 +43,7 @@ def field_pattern(escape: bool) -> str:
 def record_pattern(escape: bool) -> str:
     """One record and its line break (CR LF, CR or LF); group 1 is the record text."""
     f = field_pattern(escape)
-    return rf"({f}(?:,{f})*+)(?:\r\n|\r|\n|$)"
+    return rf"({f}(?:,{f})*+)(?:\r\n|\r|\n|\z)"
 
 
 def records(text: Column | str, escape: bool) -> Column:

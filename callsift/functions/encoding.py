@@ -96,11 +96,20 @@ def decode_text(content: Column | str, encoding: Column | str, lossy: bool = Fal
     )
 
 
+# Hexadecimal UTF-16 up to and with the next unpaired surrogate, in either byte order.
+_LONE_BIG = r"\G((?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+)D[89A-F].."
+_LONE_LITTLE = r"\G((?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+)..D[89A-F]"
+
+
 def utf16_text(content: Column, lossy: bool = False) -> Column:
-    """UTF-16 by its byte-order mark. A trailing odd byte cannot be decoded: it is
-    dropped, or shown as U+FFFD unless ``lossy``."""
+    """UTF-16 by its byte-order mark. A trailing odd byte and unpaired surrogates cannot be
+    decoded: they are dropped, or shown as U+FFFD unless ``lossy``."""
     n = F.octet_length(content)
-    even = F.decode(content.substr(F.lit(1), n - n % 2), "UTF-16")
+    units = F.hex(content.substr(F.lit(1), n - n % 2))
+    paired = F.when(
+        units.startswith("FFFE"), F.regexp_replace(units, _LONE_LITTLE, "$1" if lossy else "$1FDFF")
+    ).otherwise(F.regexp_replace(units, _LONE_BIG, "$1" if lossy else "$1FFFD"))
+    even = F.decode(F.unhex(paired), "UTF-16")
     return F.when(n % 2 == 0, even).otherwise(even if lossy else F.concat(even, F.lit(_REPLACEMENT)))
 
 
@@ -132,7 +141,7 @@ def guess_encoding(content: Column | str) -> Column:
     has_bom16 = F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
     scores = [
         (UTF8, F.when(F.is_valid_utf8(raw), _chaos(F.regexp_replace(raw, "^﻿", "")))),
-        (UTF16, F.when(has_bom16 & (F.octet_length(content) % 2 == 0), _chaos(F.decode(content, "UTF-16")))),
+        (UTF16, F.when(has_bom16 & (F.octet_length(content) % 2 == 0), _chaos(utf16_text(content)))),
         (CP1252, _chaos(cp1252_text(content))),
     ]
     best = F.least(*[F.coalesce(s, F.lit(2.0)) for _, s in scores])

@@ -92,7 +92,8 @@ def to_int64(c: Column | str) -> Column:
     c = _col(c)
     exact = c.try_cast("decimal(38,18)")
     approx = c.try_cast("double")
-    whole = (exact % 1 == 0) & (approx % 1 == 0)
+    # Digits beyond the decimal's scale are rounded away, so fractions are also found in the text.
+    whole = (exact % 1 == 0) & (approx % 1 == 0) & ~c.rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*$")
     # Plain integers of up to 18 digits always fit: cast them directly.
     return F.when(c.rlike(_PLAIN_INT), c.try_cast("bigint")).when(
         c.rlike(_NUMBER) & whole, exact.try_cast("bigint")

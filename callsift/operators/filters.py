@@ -88,11 +88,10 @@ def filter_week_range_in_year(
 ) -> DataFrame:
     """ISO week range within one ISO week-based year (2024-12-30 is week 1 of 2025).
 
-    The week range of one ISO year is a calendar date range, so the exact predicate is
-    preceded by that date range, which prunes partitions and row groups.
+    An ISO year is a calendar date range, so the exact predicate is preceded by that date
+    range, which prunes partitions and row groups. Weeks are those of ``week_column``, also
+    where they disagree with the date.
     """
     exact = (ty.iso_year(date_column) == int(iso_year)) & F.col(week_column).between(int(start_week), int(end_week))
-    bounds = iso_week_dates(iso_year, start_week, end_week)
-    if bounds is None:
-        return view.where(F.lit(False))
+    bounds = iso_week_dates(iso_year, 1, MAX_ISO_WEEK)
     return view.where(F.col(date_column).between(F.lit(bounds[0]), F.lit(bounds[1])) & exact)

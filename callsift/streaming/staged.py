@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.operators import cleaning
@@ -28,9 +29,8 @@ from callsift.sinks import facts as fs
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of newly arriving files.
 
-    A folder is watched as it is. A single file ``<folder>/<name>.parquet`` is read by
-    watching its folder for files whose names start with ``<name>``, so later arrivals
-    such as ``<name>-2026-01-02.parquet`` are picked up too.
+    A folder is watched as it is, so later arrivals belong in a table folder. Of a single
+    file's folder only that file is read.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -38,8 +38,7 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     if is_directory(spark, source):
         return reader.parquet(source)
     folder, name = source.rstrip("/").rsplit("/", 1)
-    stem = name[: -len(".parquet")] if name.endswith(".parquet") else name
-    return reader.option("pathGlobFilter", f"{stem}*.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -77,7 +76,9 @@ def dedupe_stream(lines: DataFrame, output: str, checkpoint: str, available_now:
         spark = batch.sparkSession
         firsts = first_staged_copies(batch.select(*cols))
         if path_exists(spark, output):
-            kept = spark.read.parquet(output).where(F.col("_batch") < batch_id).select(*RECORD_KEY)
+            # With its schema given, a folder that a stopped first write left empty reads as no rows.
+            schema = T.StructType([*firsts.schema, T.StructField("_batch", T.LongType())])
+            kept = spark.read.schema(schema).parquet(output).where(F.col("_batch") < batch_id).select(*RECORD_KEY)
             # A semi join on the partition column lets Spark prune the kept table to the
             # files this batch touches (dynamic partition pruning) before the anti join.
             touched = batch.select("source_file").distinct()
@@ -137,7 +138,7 @@ def ingest_stream(
         report_root = targets.report
         tried_before = None
         if path_exists(spark, report_root):
-            earlier = spark.read.parquet(report_root).where(F.col("_batch") < batch_id)
+            earlier = spark.read.schema("file string, status string, _batch bigint").parquet(report_root).where(F.col("_batch") < batch_id)
             tried_before = earlier.where(F.col("status") != "skipped").select(F.col("file").alias("file_name"))
         batch_targets = LoadTargets(targets.table, targets.ledger, f"{report_root}/_batch={batch_id}")
         load_files(
