@@ -142,17 +142,21 @@ def approx_duration_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFr
 
 def site_daily_call_volume(facts: DataFrame, files: DataFrame) -> DataFrame:
     """Calls per landing site and call date; the site is the folder's first segment
-    under 'landing/' of the landed file each row was loaded from.
+    under 'landing/' of the landed file each row was loaded from. Of files that landed
+    under one name, the first one is the one that was loaded.
 
     Facts are first reduced to counts per (file, day); only then are they joined to the
-    file-to-site map, which has one row per file name and site, so the join moves
+    file-to-site map, which has one row per file name, so the join moves
     aggregates, not call rows. Rows whose file was not landed count under a NULL site.
     """
     per_file_day = facts.groupBy("source_file", "date_appel").agg(_n().alias("_n"))
-    sites = files.select(
-        F.col("file_name").alias("source_file"),
-        F.nullif(F.regexp_extract("folder", r"^landing/([^/]+)", 1), F.lit("")).alias("site"),
-    ).where(F.col("site").isNotNull()).distinct()
+    site = F.nullif(F.regexp_extract("folder", r"^landing/([^/]+)", 1), F.lit(""))
+    landed = F.struct(F.isnull("landed_at"), "landed_at", "file_id")
+    sites = (
+        files.where(site.isNotNull())
+        .groupBy(F.col("file_name").alias("source_file"))
+        .agg(F.min_by(site, landed).alias("site"))
+    )
     joined = per_file_day.join(sites, "source_file", "left")
     return joined.groupBy("site", "date_appel").agg(F.sum("_n").cast("bigint").alias("calls"))
 

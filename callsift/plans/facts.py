@@ -191,8 +191,9 @@ QUALIFY rank <= 10
 
 SITE_DAILY_CALL_VOLUME_SQL = r"""
 WITH sites AS (
-  SELECT DISTINCT file_name AS source_file, nullif(regexp_extract(folder, '^landing/([^/]+)', 1), '') AS site
-  FROM drop_files WHERE nullif(regexp_extract(folder, '^landing/([^/]+)', 1), '') IS NOT NULL)
+  SELECT file_name AS source_file, regexp_extract(folder, '^landing/([^/]+)', 1) AS site
+  FROM drop_files WHERE regexp_extract(folder, '^landing/([^/]+)', 1) <> ''
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at NULLS LAST, file_id) = 1)
 SELECT s.site, f.date_appel, count(*) AS calls
 FROM call_facts f LEFT JOIN sites s ON f.source_file = s.source_file
 GROUP BY 1, 2

@@ -71,7 +71,7 @@ def load_decisions(
     if tried_before is not None:
         known = known.unionByName(tried_before.select("file_name"))
     names = known.distinct().withColumn("_in_ledger", F.lit(True))
-    first = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc(), F.col("file_id").asc())
+    first = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_id").asc())
     ranked = meta.withColumn("_rank", F.row_number().over(first)).join(names, "file_name", "left")
     tried = (F.col("_rank") == 1) & F.col("_in_ledger").isNull()
     return ranked.select("file_id", "folder", "file_name", "landed_at", "length", tried.alias("tried"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions import csvtext, encoding, typing
 from callsift.operators.filters import filter_week_range_in_year
+from callsift.operators.reports import site_daily_call_volume
 from callsift.operators.requests import export_request_rows
 from callsift.sinks.csv import read_csv, write_csv
 from callsift.streaming.staged import read_stream, run_to_end
@@ -56,3 +57,11 @@ def test_stream_of_one_file_leaves_its_neighbours(spark, tmp_path):
     source = read_stream(spark, f"{tmp_path}/lines.parquet", "id bigint")
     run_to_end(source.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/c").trigger(availableNow=True).start(f"{tmp_path}/o"))
     assert spark.read.parquet(f"{tmp_path}/o").count() == 3
+
+
+def test_calls_count_once_when_a_name_landed_at_two_sites(spark):
+    day = dt.date(2024, 3, 4)
+    facts = spark.createDataFrame([("x.csv", day), ("x.csv", day), ("y.csv", day)], "source_file string, date_appel date")
+    files = [(1, "landing/cc2", "x.csv", dt.datetime(2024, 3, 6)), (2, "landing/cc1", "x.csv", dt.datetime(2024, 3, 5)), (3, "landing/cc3", "x.csv", None)]
+    files = spark.createDataFrame(files, "file_id bigint, folder string, file_name string, landed_at timestamp")
+    assert sorted(map(tuple, site_daily_call_volume(facts, files).collect()), key=str) == [("cc1", day, 2), (None, day, 1)]
