@@ -59,16 +59,15 @@ def utf8_replacing(content: Column) -> Column:
 def utf8_dropping(content: Column) -> Column:
     """Bytes read as UTF-8 with every invalid byte sequence left out.
 
-    Genuine U+FFFD characters are kept: the bytes EF BF BD always decode to U+FFFD, so
-    they are swapped for a marker before repair and restored after.
+    Genuine U+FFFD characters are kept: before the repair they are written as a marker and
+    1, and the marker itself as marker and 0; both are restored after it.
     """
     raw = content.cast("string")
-    fixed = F.make_valid_utf8(F.replace(raw, F.lit(_REPLACEMENT), F.lit(_MARK)))
-    return (
-        F.when(F.is_valid_utf8(raw), raw)
-        .when(F.instr(raw, _MARK) == 0, F.replace(F.replace(fixed, F.lit(_REPLACEMENT), F.lit("")), F.lit(_MARK), F.lit(_REPLACEMENT)))
-        .otherwise(F.regexp_replace(utf8_replacing(content), _REPLACEMENT, ""))
-    )
+    swap = lambda c, old, new: F.replace(c, F.lit(old), F.lit(new))
+    marked = swap(swap(raw, _MARK, _MARK + "0"), _REPLACEMENT, _MARK + "1")
+    fixed = swap(F.make_valid_utf8(marked), _REPLACEMENT, "")
+    restored = swap(swap(fixed, _MARK + "1", _REPLACEMENT), _MARK + "0", _MARK)
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(restored)
 
 
 def cp1252_text(content: Column, drop_undefined: bool = False) -> Column:

@@ -65,3 +65,9 @@ def test_calls_count_once_when_a_name_landed_at_two_sites(spark):
     files = [(1, "landing/cc2", "x.csv", dt.datetime(2024, 3, 6)), (2, "landing/cc1", "x.csv", dt.datetime(2024, 3, 5)), (3, "landing/cc3", "x.csv", None)]
     files = spark.createDataFrame(files, "file_id bigint, folder string, file_name string, landed_at timestamp")
     assert sorted(map(tuple, site_daily_call_volume(facts, files).collect()), key=str) == [("cc1", day, 2), (None, day, 1)]
+
+
+def test_dropping_invalid_bytes_keeps_genuine_replacement_characters(spark):
+    text = "a\ufffdb\ufdd0c\ufdd01"
+    df = spark.createDataFrame([(bytearray(text.encode() + b"\xff\xc3z"),)], "content binary")
+    assert df.select(encoding.utf8_dropping(F.col("content"))).first()[0] == text + "z"
