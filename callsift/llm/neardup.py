@@ -12,7 +12,9 @@ Texts with equal sets count as one node throughout. In each bucket of equal sign
 the members are paired with the bucket's first few; a 64-bit sketch drops pairs that are
 far from similar, and all others are compared exactly, best candidates first. Pairs whose
 nodes are already connected need no comparison, so large groups of near copies cost about
-one comparison for each member.
+one comparison for each member. Large buckets whose members are not all connected by then
+hold texts that merely share a passage: there the sketches of all other members are
+compared too, block by block, and close pairs of unconnected nodes are compared exactly.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ SHINGLE = 5
 MOST_PARTS = 40
 HEADS = 8
 SAME_BITS = 43
+BLOCK = 2048
 _U = np.uint64
 _TOPS = [1]
 while _TOPS[-1] < 1 << 40:
@@ -42,8 +45,8 @@ _ODD = mix(np.arange(1, 65, dtype=_U)) | _U(1)
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """PartEnum signatures of a sorted set of shingle hashes, for its own size band and the next."""
     band, out = int(np.searchsorted(_TOPS, len(shingles))), []
-    # Small sets have few parts, some of them empty, so they are cut in two independent ways.
-    for salt in range(2 if len(shingles) <= 64 else 1):
+    # Small sets have few parts, some of them empty, so they are cut in several independent ways.
+    for salt in range(8 if len(shingles) <= 16 else 3 if len(shingles) <= 64 else 1):
         cut = np.sort(mix(shingles + _U(salt))) if salt else shingles
         sums = np.concatenate((np.zeros(1, _U), np.cumsum(mix(cut))))
         for i in (band, band + 1):
@@ -54,7 +57,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             if used == parts:
                 at[-1] = len(cut)
             filled = np.flatnonzero(np.diff(at))
-            out.append(mix((sums[at[filled + 1]] - sums[at[filled]]) ^ mix(filled.astype(_U) + _U(i * 4096 + salt * 2048 + 1))))
+            out.append(mix((sums[at[filled + 1]] - sums[at[filled]]) ^ mix(filled.astype(_U) + _U((i * 8 + salt) * 4096 + 1))))
     return np.concatenate(out)
 
 
@@ -100,7 +103,10 @@ def with_signatures(docs: DataFrame) -> DataFrame:
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature, each member with the first few of its bucket, if their sketches are close."""
+    """From rows sorted by signature, each member with the first few of its bucket, if their sketches are close.
+
+    Members beyond the first few follow as rows of their own: node, signature and sketch.
+    """
     kept = [np.zeros(0, np.int64)] * 3
     for batch in batches:
         old = len(kept[0])
@@ -117,17 +123,56 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             p, head = (x[np.bitwise_count(~(bits[p] ^ bits[head]).view(_U)) >= SAME_BITS] for x in (p, head))
             found.append((node[p], node[head]))
         a, b = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.nulls(len(a), pa.int64())], ["a", "b", "sketch"])
+        later = place[(place - start >= HEADS) & (place >= old)]
+        yield pa.RecordBatch.from_arrays([pa.array(x[later]) for x in (node, sig, bits)], ["a", "b", "sketch"])
         # The last bucket may go on in the next batch: its first members stay.
         tail = slice(first[-1], min(first[-1] + HEADS, len(sig)))
         kept = [x[tail] for x in (sig, node, bits)]
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes (a > b) that share signatures, with the number ``n`` of buckets that paired them."""
+    """Pairs of nodes (a > b) that share signatures, with the number ``n`` of buckets that paired them.
+
+    Rows with a ``sketch`` are no pairs but the later members of large buckets: ``a`` is the node, ``b`` the signature.
+    """
     rows = nodes.select(F.explode("signatures").alias("signature"), "node", "sketch")
     buckets = rows.repartition("signature").sortWithinPartitions("signature", "node")
-    return buckets.mapInArrow(_bucket_pairs, "a bigint, b bigint").where("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
+    return buckets.mapInArrow(_bucket_pairs, "a bigint, b bigint, sketch bigint").where("a != b").groupBy("a", "b", "sketch").agg(F.count("*").alias("n"))
+
+
+def _block_pairs(block: pa.Table) -> pa.Table:
+    """Close pairs of unconnected nodes between the two chunks of a block (or inside its only one)."""
+    node, bits, group, own, i, j = (block[c].to_numpy() for c in ("node", "sketch", "component", "_own", "_i", "_j"))
+    left, right, found = np.flatnonzero(own == i), np.flatnonzero(own == j), []
+    for k in range(0, len(left), 256):
+        some = left[k : k + 256]
+        close = np.bitwise_count(~(bits[some, None] ^ bits[right]).view(_U)) >= SAME_BITS
+        x, y = np.nonzero(close & (group[some, None] != group[right]))
+        found.append((node[some[x]], node[right[y]]))
+    a, b = (np.concatenate(x) for x in zip(*found)) if found else (node[:0], node[:0])
+    return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+
+def later_pairs(later: DataFrame, found: DataFrame) -> DataFrame:
+    """Close pairs among the later members (``node``, ``signature``, ``sketch``) of buckets that are not connected yet.
+
+    A bucket is cut into chunks of about BLOCK members, and each pair of chunks is one
+    small group, so the work on a bucket of any size spreads over tasks.
+    """
+    placed = later.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    rows = placed.join(apart.where("_low < _high").select("signature", "_n"), "signature").withColumn("_own", F.pmod(F.xxhash64("node"), "_n").cast("int"))
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    rows = rows.select("signature", "node", "sketch", "component", "_own", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+    return rows.groupBy("signature", "_i", "_j").applyInArrow(_block_pairs, "a bigint, b bigint").distinct()
+
+
+def texts_of(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of every node in the pairs."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(ends, "node").select("node", "key")
+    return docs.select(row_key().alias("key"), utf8().alias("text")).join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -155,11 +200,9 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     signed = stored(with_signatures(docs), "near-sets")
     # Copies collapse here, in each task before anything is shuffled.
     nodes = stored(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("signatures").alias("signatures")), "near-nodes")
-    pairs = stored(candidates(nodes), "near-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "key")
-    texts = docs.select(row_key().alias("key"), utf8().alias("text")).join(wanted, "key").dropDuplicates(["key"])
-    texts = stored(texts.select("node", "text"), "near-texts")
+    shared = stored(candidates(nodes), "near-pairs")
+    pairs = shared.where("sketch is null").select("a", "b", "n")
+    texts = stored(texts_of(pairs, nodes, docs), "near-texts")
 
     # First each node with the partner it shares most buckets with, then all pairs that are still apart.
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
@@ -167,7 +210,14 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     found = components(links)
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
     apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null").select("a", "b")
-    found = components(links.union(stored(similar(apart, texts, percent), "near-links")))
+    links = links.union(stored(similar(apart, texts, percent), "near-links"))
+    found = components(links)
+
+    later = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
+    rest = stored(later_pairs(later, found), "near-pairs")
+    if not rest.isEmpty():
+        texts = stored(texts_of(rest, nodes, docs), "near-texts")
+        found = components(links.union(stored(similar(rest, texts, percent), "near-links")))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
