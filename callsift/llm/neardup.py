@@ -35,11 +35,12 @@ MOST_PARTS = 40
 HEADS = 8
 SAME_BITS = 43
 BLOCK = 2048
+LONG_SAME_BITS = 864
 _U = np.uint64
 _TOPS = [1]
 while _TOPS[-1] < 1 << 40:
     _TOPS.append(max(_TOPS[-1] + 1, _TOPS[-1] * 5 // 4))
-_ODD = mix(np.arange(1, 65, dtype=_U)) | _U(1)
+_ODD = mix(np.arange(1, 1025, dtype=_U)) | _U(1)
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -61,13 +62,13 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def sketch(shingles: np.ndarray) -> int:
-    """64 one-bit min-hashes; sets of similarity J agree in each bit with probability (1 + J) / 2."""
-    if len(shingles) >= 256:  # one hash, with the smallest value of each of 64 ranges
-        low = shingles[np.searchsorted(shingles, np.arange(64, dtype=_U) << _U(58)) % len(shingles)]
+def sketch(shingles: np.ndarray, size: int = 64) -> np.ndarray:
+    """``size`` one-bit min-hashes, 64 in a word; sets of similarity J agree in each bit with probability (1 + J) / 2."""
+    if len(shingles) >= 4 * size:  # one hash, with the smallest value of each of ``size`` ranges
+        low = shingles[np.searchsorted(shingles, np.arange(size, dtype=_U) * _U((1 << 64) // size)) % len(shingles)]
     else:
-        low = mix(mix(shingles[None, :] * _ODD[:, None]).min(axis=1))
-    return int(np.bitwise_or.reduce((low & _U(1)) << np.arange(64, dtype=_U)).astype(np.int64))
+        low = mix(np.concatenate([mix(shingles[None, :] * _ODD[i : i + 64, None]).min(axis=1) for i in range(0, size, 64)]))
+    return np.bitwise_or.reduce((low & _U(1)).reshape(-1, 64) << np.arange(64, dtype=_U), axis=1)
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -91,7 +92,7 @@ def with_signatures(docs: DataFrame) -> DataFrame:
             for s in _sets(batch.column(2)):
                 sizes.append(len(s))
                 nodes.append(int(mix(np.cumsum(mix(s ^ _U(0x5851F42D4C957F2D)))[-1:]).astype(np.int64)[0]) if len(s) else None)
-                sketches.append(sketch(s) if len(s) else None)
+                sketches.append(int(sketch(s).astype(np.int64)[0]) if len(s) else None)
                 signed.append(signatures(s).astype(np.int64) if len(s) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
@@ -141,38 +142,58 @@ def candidates(nodes: DataFrame) -> DataFrame:
     return buckets.mapInArrow(_bucket_pairs, "a bigint, b bigint, sketch bigint").where("a != b").groupBy("a", "b", "sketch").agg(F.count("*").alias("n"))
 
 
+def unconnected(later: DataFrame, found: DataFrame) -> DataFrame:
+    """The later members (``node``, ``signature``, ``sketch``) of buckets whose members are not all connected yet.
+
+    Adds ``component`` and ``chunks``, the number of chunks of about BLOCK members in the bucket.
+    """
+    placed = later.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    buckets = placed.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return placed.join(buckets.where("_low < _high").drop("_low", "_high"), "signature")
+
+
+def long_sketches(texts: DataFrame) -> DataFrame:
+    """``node`` and ``long_sketch`` (1,024 bits), which tells sets of similarity 0.8 from those below about 0.7."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([sketch(s, 1024).tobytes() for s in _sets(batch.column(1))], pa.binary())], ["node", "long_sketch"])
+
+    return texts.select("node", "text").mapInArrow(run, "node bigint, long_sketch binary")
+
+
 def _block_pairs(block: pa.Table) -> pa.Table:
     """Close pairs of unconnected nodes between the two chunks of a block (or inside its only one)."""
     node, bits, group, own, i, j = (block[c].to_numpy() for c in ("node", "sketch", "component", "_own", "_i", "_j"))
-    left, right, found = np.flatnonzero(own == i), np.flatnonzero(own == j), []
-    for k in range(0, len(left), 256):
-        some = left[k : k + 256]
+    long = np.frombuffer(b"".join(block["long_sketch"].to_pylist()), _U).reshape(len(node), -1)
+    left, right, found = np.flatnonzero(own == i), np.flatnonzero(own == j), [(node[:0], node[:0])]
+    for k in range(0, len(left), 64):
+        some = left[k : k + 64]
         close = np.bitwise_count(~(bits[some, None] ^ bits[right]).view(_U)) >= SAME_BITS
         x, y = np.nonzero(close & (group[some, None] != group[right]))
-        found.append((node[some[x]], node[right[y]]))
-    a, b = (np.concatenate(x) for x in zip(*found)) if found else (node[:0], node[:0])
+        x, y = some[x], right[y]
+        same = np.bitwise_count(~(long[x] ^ long[y])).sum(axis=1, dtype=np.int64) >= LONG_SAME_BITS
+        found.append((node[x[same]], node[y[same]]))
+    a, b = (np.concatenate(x) for x in zip(*found))
     return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
 
-def later_pairs(later: DataFrame, found: DataFrame) -> DataFrame:
-    """Close pairs among the later members (``node``, ``signature``, ``sketch``) of buckets that are not connected yet.
+def later_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Close pairs of unconnected nodes that share a bucket, among all its later members.
 
-    A bucket is cut into chunks of about BLOCK members, and each pair of chunks is one
-    small group, so the work on a bucket of any size spreads over tasks.
+    Each pair of a bucket's chunks is one small group, so the work on a bucket of any size
+    spreads over tasks.
     """
-    placed = later.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-    rows = placed.join(apart.where("_low < _high").select("signature", "_n"), "signature").withColumn("_own", F.pmod(F.xxhash64("node"), "_n").cast("int"))
-    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-    rows = rows.select("signature", "node", "sketch", "component", "_own", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+    rows = members.join(sketches, "node").withColumn("_own", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    rows = rows.select("signature", "node", "sketch", "long_sketch", "component", "_own", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
     return rows.groupBy("signature", "_i", "_j").applyInArrow(_block_pairs, "a bigint, b bigint").distinct()
 
 
-def texts_of(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of every node in the pairs."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "key")
-    return docs.select(row_key().alias("key"), utf8().alias("text")).join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
+def texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of every wanted node."""
+    keys = nodes.join(wanted.distinct(), "node").select("node", "key")
+    return docs.select(row_key().alias("key"), utf8().alias("text")).join(keys, "key").dropDuplicates(["key"]).select("node", "text")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -202,7 +223,7 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     nodes = stored(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("signatures").alias("signatures")), "near-nodes")
     shared = stored(candidates(nodes), "near-pairs")
     pairs = shared.where("sketch is null").select("a", "b", "n")
-    texts = stored(texts_of(pairs, nodes, docs), "near-texts")
+    texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "near-texts")
 
     # First each node with the partner it shares most buckets with, then all pairs that are still apart.
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
@@ -214,9 +235,10 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     found = components(links)
 
     later = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
-    rest = stored(later_pairs(later, found), "near-pairs")
-    if not rest.isEmpty():
-        texts = stored(texts_of(rest, nodes, docs), "near-texts")
+    members = stored(unconnected(later, found), "near-later")
+    if not members.isEmpty():
+        texts = stored(texts_of(members.select("node"), nodes, docs), "near-texts")
+        rest = stored(later_pairs(members, long_sketches(texts)), "near-pairs")
         found = components(links.union(stored(similar(rest, texts, percent), "near-links")))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
