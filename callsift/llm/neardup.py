@@ -40,7 +40,7 @@ _U = np.uint64
 _TOPS = [1]
 while _TOPS[-1] < 1 << 40:
     _TOPS.append(max(_TOPS[-1] + 1, _TOPS[-1] * 5 // 4))
-_ODD = mix(np.arange(1, 1025, dtype=_U)) | _U(1)
+_ODD = mix(np.arange(1, 2049, dtype=_U)) | _U(1)
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -63,11 +63,24 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray, size: int = 64) -> np.ndarray:
-    """``size`` one-bit min-hashes, 64 in a word; sets of similarity J agree in each bit with probability (1 + J) / 2."""
-    if len(shingles) >= 4 * size:  # one hash, with the smallest value of each of ``size`` ranges
-        low = shingles[np.searchsorted(shingles, np.arange(size, dtype=_U) * _U((1 << 64) // size)) % len(shingles)]
-    else:
-        low = mix(np.concatenate([mix(shingles[None, :] * _ODD[i : i + 64, None]).min(axis=1) for i in range(0, size, 64)]))
+    """``size`` one-bit min-hashes, 64 in a word; sets of similarity J agree in each bit with probability (1 + J) / 2.
+
+    Round by round each shingle falls into one of ``size`` ranges, by a new hash. A range
+    keeps the smallest hash of the first round that reaches it, so sets of all sizes compare.
+    """
+    low, empty, shift = np.zeros(size, _U), np.ones(size, bool), _U(65 - size.bit_length())
+    rounds = 8 * size // len(shingles) + 1  # as many at once as fill nearly all ranges
+    for i in range(0, size, rounds):
+        # Of values for the same range the last one stays: that of the first round, and its smallest.
+        hashes = np.sort(mix(shingles * _ODD[i : min(i + rounds, size), None]), axis=1)[::-1, ::-1].ravel()
+        hashes = hashes[empty[hashes >> shift]]
+        low[hashes >> shift] = hashes
+        empty[hashes >> shift] = False
+        if not empty.any():
+            break
+    else:  # a few shingles may miss a range in every round: there all of them count
+        left = np.flatnonzero(empty)
+        low[left] = mix(shingles * _ODD[size + left, None]).min(axis=1)
     return np.bitwise_or.reduce((low & _U(1)).reshape(-1, 64) << np.arange(64, dtype=_U), axis=1)
 
 
