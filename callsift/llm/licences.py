@@ -36,6 +36,17 @@ SENTENCES = {
     "gpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl2-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl21-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl3-library-grant": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-no-warranty": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
@@ -59,6 +70,16 @@ RULES = (
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-2.0-or-later", ("gpl2-grant", "gpl-no-warranty")),
     ("GPL-2.0-or-later", ("gpl2-grant",)),
+    ("LGPL-2.0-or-later", ("lgpl2-grant",)),
+    ("LGPL-2.1-or-later", ("lgpl21-grant",)),
+    ("LGPL-3.0-or-later", ("lgpl3-grant",)),
+    ("LGPL-3.0-or-later", ("lgpl3-library-grant",)),
+    ("AGPL-3.0-or-later", ("agpl3-grant",)),
+    ("LGPL-2.1-only", ("lgpl21-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
+    ("AGPL-3.0-only", ("agpl3-title",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Zlib", ("zlib-grant",)),
     ("MPL-2.0", ("mpl2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
@@ -79,32 +100,46 @@ def normalised(sentence: str) -> str:
     return " ".join(_WORD.findall(sentence.lower()))
 
 
-def _sentences(text: str, known: dict[str, str]) -> list[tuple[int, str]]:
-    """(place, identifier) of the known sentences of a text, in order."""
+def _beginnings(known: dict[str, str]) -> set[str]:
+    """Every run of whole words that a known sentence begins with."""
+    return {" ".join(words[:n]) for words in map(str.split, known) for n in range(1, len(words) + 1)}
+
+
+def _sentences(text: str, known: dict[str, str], beginnings: set[str]) -> list[tuple[int, str]]:
+    """(place, identifier) of the known sentences of a text, in order; the place counts all sentences.
+
+    A known sentence may begin at any line and go on over following lines, blank ones and
+    empty comment lines included.
+    """
     out = []
     ends = [0, *(m.end() for m in _BREAK.finditer(text)), len(text)]
-    pieces = [normalised(text[a:b]) for a, b in zip(ends, ends[1:])]
+    pieces = [(place, words) for place, (a, b) in enumerate(zip(ends, ends[1:])) for line in text[a:b].splitlines() if (words := normalised(line))]
     i = 0
     while i < len(pieces):
-        # Abbreviations split some sentences; the longest join of up to three pieces that is known wins.
-        for n in (3, 2, 1):
-            if (found := known.get(" ".join(p for p in pieces[i : i + n] if p))) is not None:
-                out.append((i, found))
-                i += n - 1
+        joined, found, after = pieces[i][1], None, i + 1
+        # The longest join of pieces that is known wins.
+        for end in range(i + 1, len(pieces) + 1):
+            if joined not in beginnings:
                 break
-        i += 1
+            if joined in known:
+                found, after = known[joined], end
+            if end < len(pieces):
+                joined += " " + pieces[end][1]
+        if found is not None:
+            out.append((pieces[i][0], found))
+        i = after
     return out
 
 
 def match_rules(found: list[tuple[int, str]]) -> list[str]:
     """Licences whose rules the identifiers meet, longer rules first; a sentence serves one rule."""
-    free, out = list(found), []
+    free, out = [(i, *f) for i, f in enumerate(found)], []
     for licence, rule in sorted(RULES, key=lambda r: -len(r[1])):
         start = 0
         while start < len(free):
             taken, last = [], None
             for i in range(start, len(free)):
-                place, name = free[i]
+                _, place, name = free[i]
                 if last is not None and place - last > MAX_GAP:
                     break
                 if name == rule[len(taken)]:
@@ -127,10 +162,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
     other columns are looked at.
     """
     known = {normalised(s): name for name, s in SENTENCES.items()}
+    beginnings = _beginnings(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_sentences(t, known) if t and ANCHORS.search(t.lower()) else [] for t in batch.column(1).to_pylist()]
+            found = [_sentences(t, known, beginnings) if t and ANCHORS.search(t.lower()) else [] for t in batch.column(1).to_pylist()]
             strings = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(match_rules, found), strings), pa.array([[n for _, n in f] for f in found], strings)], ["doc_id", "licences", "sentences"])
 
