@@ -24,12 +24,18 @@ ROUNDS = 8
 FOUND = re.compile(
     r"(?P<email>[\w.%+-]*[\w%+-]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<ymd>(?<!\d)(?:19|20)\d\d([-/.])\d\d\4\d\d(?!\d))"
-    r"|(?P<dmy>(?<!\d)\d\d([-/.])\d\d\6(?:19|20)\d\d(?!\d))"
+    r"|(?P<ymd>(?<!\d)(?:19|20)\d\d([-/.])\d{1,2}\4\d{1,2}(?!\d))"
+    r"|(?P<dmy>(?<!\d)\d{1,2}([-/.])\d{1,2}\6(?:19|20)\d\d(?!\d))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d))"
+    r"|(?P<identity>(?<![\w-])\d{3}([- ])\d\d\9\d{4}(?![\w-]))"
+    r"|(?P<national>(?<![\w+])(?<!\d[.-])(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+    r"|0[1-9](?:[ .-]?\d\d){4}|(?:\(0[1-9]\d{0,3}\)|0[1-9]\d{1,3})[ /-]?\d{3,4}[ -]?\d{3,4})(?!\d|[.-]\d))"
     r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){11,18}(?!\w|\.\d|[ -]\d))",
     re.ASCII,
 )
+#: Identity numbers that can have been issued, and the digits of national phone numbers after a leading 0 or 1.
+_ISSUED = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
+_NATIONAL = {"0": re.compile(r"[1-9]\d+"), "1": re.compile(r"[2-9]\d\d[2-9]\d{6}")}
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 
 
@@ -84,6 +90,44 @@ def _letters(text: str, key: bytes, back: bool) -> str:
     return "".join(reversed(out))
 
 
+def _own(key: bytes, name: str) -> bytes:
+    """The key of a format's own permutation."""
+    return hashlib.blake2b(name.encode(), key=key).digest()
+
+
+def _among(digits: str, valid: re.Pattern, key: bytes, back: bool) -> str | None:
+    """Another valid number of as many digits, or None if this one isn't valid."""
+    if not valid.fullmatch(digits):
+        return None
+    out = digits
+    while True:
+        out = str(permute(int(out), 10 ** len(digits), key, back)).zfill(len(digits))
+        if valid.fullmatch(out):
+            return out
+
+
+def _date(kind: str, text: str, key: bytes, back: bool) -> str | None:
+    """Another date in the same notation. Day-first dates that no calendar has are read month first."""
+    parts, split = re.split(r"[-/.]", text), text[4] if kind == "ymd" else text[-5]
+    for order in ((0, 1, 2),) if kind == "ymd" else ((2, 1, 0), (2, 0, 1)):
+        try:
+            value = dt.date(*[int(parts[i]) for i in order]).toordinal() - _FIRST_DAY
+        except ValueError:
+            continue
+        month_first, widths = order == (2, 0, 1), [len(p) for p in parts]
+        if month_first or 1 in widths:
+            key = _own(key, f"{order} {widths}")
+        while True:
+            value = permute(value, _DAYS, key, back)
+            new = dt.date.fromordinal(_FIRST_DAY + value)
+            of = dict(zip(order, (new.year, new.month, new.day)))
+            out = [f"{of[i]:0{n}}" for i, n in enumerate(widths)]
+            # The new date must be read in the same way again.
+            if [len(p) for p in out] == widths and (not month_first or new.day > 12):
+                return split.join(out)
+    return None
+
+
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
     """The pseudonym of one value, or None if it isn't a valid one of its kind."""
     if kind == "email":
@@ -96,14 +140,15 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         value = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, back)
         return ".".join(map(str, value.to_bytes(4, "big")))
     if kind in ("ymd", "dmy"):
-        order = slice(None) if kind == "ymd" else slice(None, None, -1)
-        try:
-            day = dt.date(*[int(p) for p in re.split(r"[-/.]", text)[order]])
-        except ValueError:
-            return None
-        new = dt.date.fromordinal(_FIRST_DAY + permute(day.toordinal() - _FIRST_DAY, _DAYS, key, back))
-        return text[4 if kind == "ymd" else 2].join([f"{new.year:04}", f"{new.month:02}", f"{new.day:02}"][order])
+        return _date(kind, text, key, back)
     digits = re.sub(r"\D", "", text)
+    if kind == "identity":
+        new = _among(digits, _ISSUED, _own(key, kind), back)
+        return new and _refill(text, new)
+    if kind == "national":  # a leading 0 or 1 stays
+        lead = digits[0] if digits[0] in "01" else ""
+        new = _among(digits[len(lead) :], _NATIONAL[lead or "1"], _own(key, kind), back)
+        return new and _refill(text, lead + new)
     if kind == "phone":  # the country code stays
         code = len(re.match(r"\+(\d+)", text)[1]) if re.match(r"\+\d{1,3}[ .(-]", text) else 1
         return _refill(text, digits[:code] + _digits(digits[code:], key, back))
@@ -118,7 +163,7 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[s
         new = pseudonym(m.lastgroup, m[0], key, back)
         if new is None:
             return m[0]
-        kinds.append({"ymd": "date", "dmy": "date"}.get(m.lastgroup, m.lastgroup))
+        kinds.append({"ymd": "date", "dmy": "date", "national": "phone"}.get(m.lastgroup, m.lastgroup))
         return new
 
     return FOUND.sub(swap, text), kinds
