@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from callsift.operators.cleaning import clean_calls
-from callsift.plans import facts, landing
+from callsift.plans import exports, facts, landing
 
 
 def plan(df) -> str:
@@ -51,3 +51,11 @@ def test_date_filter_prunes_fact_table_partitions(spark, sf001):
     fs.write_fact_rows(spark, tables.call_facts(spark, sf001).where("date_appel >= '2025-01-01'"), table)
     p = plan(filters.filter_date_range(fs.read_fact_table(spark, table), "2025-03-01", "2025-03-31"))
     assert "PartitionFilters: [isnotnull(date_appel" in p
+
+
+def test_range_exports_write_parallel_parts(spark, sf001, tmp_path):
+    spark.read.parquet(os.path.join(sf001, "call_facts.parquet")).repartition(8).write.parquet(f"{tmp_path}/call_facts.parquet")
+    for job in (exports.export_by_date_job, exports.export_by_week_job, exports.export_by_week_text_job, exports.export_week_job):
+        rows = job(spark, str(tmp_path))
+        assert len(rows.inputFiles()) > 1
+        assert rows.count() == job(spark, sf001).count()
