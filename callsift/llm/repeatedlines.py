@@ -66,7 +66,8 @@ def without_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int =
     rows = docs.select("doc_id", text_of().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     lines = stored(rows.select("row", "doc_id", line_hashes(F.col("text"), min_chars).alias("hashes")), "line-hashes")
     drops = repeated_lines(lines, min_docs).groupBy("row").agg(F.array_sort(F.collect_set("position")).alias("drops"))
-    joined = rows.join(stored(drops, "line-drops"), "row", "left")
+    # The places grow with the corpus, so they are never broadcast; texts are moved but not sorted.
+    joined = rows.join(stored(drops, "line-drops").hint("shuffle_hash"), "row", "left")
     split = joined.select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("drops", F.array().cast("array<int>")).alias("drops"))
     # What stays are the stretches between dropped lines, each cut out once.
     edges = split.withColumn("edges", F.concat(F.array(F.lit(-1)), "drops", F.array(F.size("lines"))))
