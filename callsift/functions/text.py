@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 STANDARD_NULL_TOKENS = ("", "NA", "NULL")
 
 # Missing-value tokens of the line_cut (remote drop) profile: pandas' default NA
-# strings, in the order pandas documents them, plus the empty string.
+# strings, the empty string among them.
 LINE_CUT_NULL_TOKENS = (
     "",
     "NA",
@@ -58,6 +58,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often a lambda inside refers to it.
+
+    Spark may otherwise copy the value's expression into the lambda and repeat it for each element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def null_tokens(c: Column | str, tokens=STANDARD_NULL_TOKENS) -> Column:
     """NULL when the whole value equals one of ``tokens`` (case-sensitive, untrimmed)."""
     c = _col(c)

@@ -83,6 +83,13 @@ def call_timestamp(d: Column | str, t: Column | str) -> Column:
     )
 
 
+def clock_micros(t: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, whatever the session's time zone."""
+    t = _col(t)
+    minutes = (F.unix_date(t.cast("date")).cast("bigint") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def to_int64(c: Column | str) -> Column:
     """Exact 64-bit integer from decimal text; fractions, junk and overflow are NULL.
 

@@ -17,7 +17,7 @@ from callsift.functions import encoding as en
 from callsift.functions import text as tx
 from callsift.operators.files import is_csv_name
 from callsift.profiles import STANDARD, Profile, get_profile
-from callsift.schema import COMMENT_COLUMN, RAW_CALL_COLUMNS
+from callsift.schema import COMMENT_COLUMN, FACT_COLUMNS, RAW_CALL_COLUMNS
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -44,15 +44,13 @@ def sanitized(header: Column) -> Column:
 
 
 def cut_at_comment(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace ``text`` by its physical lines cut at the comment header, joined by LF.
+    """Replace ``text`` by its physical lines cut at the comment header, joined by LF."""
 
-    Lines and the cut position are projected as columns first, so the per-line lambda
-    only refers to them and each file's text is split once.
-    """
-    df = df.withColumn("_lines", ct.physical_lines(text))
-    df = df.withColumn("_k", ct.comment_position(F.element_at("_lines", 1)))
-    df = df.withColumn(text, F.array_join(ct.cut_lines_at(F.col("_lines"), F.col("_k")), "\n"))
-    return df.drop("_lines", "_k")
+    def cut(lines: Column) -> Column:
+        position = ct.comment_position(F.try_element_at(lines, F.lit(1)))
+        return tx.bound(position, lambda k: F.array_join(ct.cut_lines_at(lines, k), "\n"))
+
+    return df.withColumn(text, tx.bound(ct.physical_lines(text), cut))
 
 
 def parse_files(files: DataFrame, profile: str | Profile = STANDARD) -> DataFrame:
@@ -74,8 +72,8 @@ def parse_files(files: DataFrame, profile: str | Profile = STANDARD) -> DataFram
     data = F.filter(F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0))), lambda r: r != "")
     df = df.withColumn("records", data).drop("_all")
     if profile.drop_long_rows:
-        width = F.size("header")
-        df = df.withColumn("records", F.filter("records", lambda r: F.size(ct.fields(r, esc)) <= width))
+        fitting = lambda width: F.filter("records", lambda r: F.size(ct.fields(r, esc)) <= width)
+        df = df.withColumn("records", tx.bound(F.size("header"), fitting))
     return df.withColumn("escape", F.lit(esc))
 
 
@@ -110,9 +108,10 @@ def is_comment_field(h: Column) -> Column:
     return tx.is_comment_name(h)
 
 
-def header_problem(header: Column, allowed=RAW_CALL_COLUMNS, keep_comment: bool = False) -> Column:
+def header_problem(header: Column, allowed=FACT_COLUMNS, keep_comment: bool = False) -> Column:
     """Why a header cannot load, or NULL: comment columns aside, every sanitised name
-    must be non-empty, unique and one of the table's raw call columns.
+    must be non-empty, unique and one of the table's columns. Derived ones, such as the
+    week, are allowed too; cleaning works them out anew.
 
     With ``keep_comment`` a comment column is one of the table's columns: its name is
     sanitised and checked like the others."""
@@ -132,17 +131,25 @@ def header_problem(header: Column, allowed=RAW_CALL_COLUMNS, keep_comment: bool
     )
 
 
-def bind_by_name(records: DataFrame, columns=RAW_CALL_COLUMNS, keep=()) -> DataFrame:
-    """Raw text columns taken from each record's fields by sanitised header name.
+def with_positions(parsed: DataFrame, columns=RAW_CALL_COLUMNS) -> DataFrame:
+    """Adds ``positions``: where each of ``columns`` stands in the file's sanitised header (0: nowhere).
+
+    Worked out once for each file, before its records become rows.
+    """
+    places = lambda names: F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in columns])
+    return parsed.withColumn("positions", tx.bound(sanitized(F.col("header")), places))
+
+
+def bind_by_name(parsed: DataFrame, columns=RAW_CALL_COLUMNS, keep=()) -> DataFrame:
+    """One row per data record, its raw text columns taken by sanitised header name.
 
     A column the file lacks, or a short record's missing field, is NULL. Comment
-    columns and names outside ``columns`` are ignored.
+    columns and names outside ``columns`` are ignored. Columns of the file named in ``keep`` stay.
     """
-    names = sanitized(F.col("header"))
-    vals = fitted_fields(records)
+    records = explode_records(with_positions(parsed, columns), keep=(*keep, "positions"))
 
-    def pick(c: str) -> Column:
-        pos = F.array_position(names, F.lit(c))
-        return F.when(pos > 0, F.try_element_at(vals, pos.cast("int")))
+    def pick(i: int) -> Column:
+        position = F.get("positions", F.lit(i))
+        return F.when(position > 0, F.try_element_at("raw_fields", position))
 
-    return records.select(*keep, *[pick(c).alias(c) for c in columns])
+    return records.select(*keep, "record_no", *[pick(i).alias(c) for i, c in enumerate(columns)])

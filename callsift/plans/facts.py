@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsift.operators import dedupe, filters, ledger, reports, requests
+from callsift.operators import contacts, dedupe, filters, ledger, reports, requests
 from callsift.sources import tables
 
 
@@ -68,6 +68,21 @@ def repeat_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_callers(_facts(spark, data_dir))
 
 
+def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of calls that needed no further call within seven days, per week and short number."""
+    return contacts.first_contact_resolution(_facts(spark, data_dir))
+
+
+def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most calls in progress at once, per day and short number."""
+    return contacts.peak_concurrent_calls(_facts(spark, data_dir))
+
+
+def agent_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an agent's name with the one chosen for that agent."""
+    return contacts.agent_name_map(_facts(spark, data_dir))
+
+
 def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_callers(_facts(spark, data_dir))
 

@@ -12,6 +12,7 @@ from callsift.operators import files as fo
 from callsift.operators import parsing as po
 from callsift.operators.partitioning import spread
 from callsift.profiles import LINE_CUT, STANDARD
+from callsift.schema import RAW_CALL_COLUMNS
 from callsift.session import new_run_dir
 from callsift.sources import tables
 
@@ -194,10 +195,9 @@ def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV records stacked into one table, columns matched by sanitised name."""
-    recs = _records(spark, data_dir)
-    return po.bind_by_name(
-        recs, keep=("file_id", "record_no", F.col("file_name").alias("source_file"))
-    )
+    files = _parsed(spark, data_dir).withColumnRenamed("file_name", "source_file")
+    records = po.bind_by_name(files, keep=("file_id", "source_file"))
+    return records.select("file_id", "record_no", "source_file", *RAW_CALL_COLUMNS)
 
 
 def truncate_at_comment(spark: SparkSession, data_dir: str) -> DataFrame:

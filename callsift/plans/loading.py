@@ -7,16 +7,15 @@ report under a fresh run folder in the shared work root, starting from the folde
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators import cleaning
 from callsift.plans import staged as staged_sql
 from callsift.operators.dedupe import first_staged_copies
-from callsift.operators.files import is_csv_name, is_site_folder
+from callsift.operators.files import is_csv_name, is_site_folder, utc_date
 from callsift.plans.ingest import LoadTargets, load_files, report_columns
+from callsift.plans.scheduled import daily_load, folder_load
 from callsift.profiles import LINE_CUT, STANDARD
 from callsift.schema import FACT_COLUMNS
 from callsift.session import new_run_dir
@@ -70,89 +69,53 @@ def ledger_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every lower-case .csv file of every folder; per-folder outcome counts.
-
-    A folder with no such file is 'empty', any other 'done'. There is no month filter.
-    """
-    files = tables.drop_files(spark, data_dir)
-    cand = is_csv_name("file_name", case_sensitive=True)
-    _, report = _run(spark, data_dir, "folder_backfill", candidates=cand)
-    folders = files.select("folder").distinct()
-    per = report.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count(F.when(F.col("status") == "success", 1)).alias("success"),
-        F.count(F.when(F.col("status") == "skipped", 1)).alias("skipped"),
-        F.count(F.when(F.col("status") == "error", 1)).alias("error"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
-    )
-    out = folders.join(per, "folder", "left")
-    return out.select(
-        "folder",
-        F.when(F.coalesce(F.col("files"), F.lit(0)) == 0, F.lit("empty")).otherwise(F.lit("done")).alias("status"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "success", "skipped", "error", "rows")],
-    )
-
-
-DAILY_NAME = "{day}_{site}_appels_entrants.csv"
-
-
-def expected_daily_names(files: DataFrame, as_of, name_pattern: str = DAILY_NAME) -> DataFrame:
-    """Per site folder, the name of the file expected for the day before ``as_of``.
-
-    ``name_pattern`` uses ``{day}`` (YYYY-MM-DD) and ``{site}`` (the folder's segment
-    under 'landing/').
-    """
-    day = (dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=1)).isoformat()
-    site = F.regexp_extract("folder", r"^landing/([^/]+)$", 1)
-    head, _, tail = name_pattern.format(day=day, site="\0").partition("\0")
-    sites = files.select("folder").distinct().where(is_site_folder("folder"))
-    return sites.select("folder", F.concat(F.lit(head), site, F.lit(tail)).alias("file_name"))
-
-
-def _daily(spark: SparkSession, data_dir: str, as_of, profile, job: str, missing_status: str) -> DataFrame:
-    files = tables.drop_files(spark, data_dir)
-    expected = expected_daily_names(files, as_of)
-    wanted = files.join(expected, ["folder", "file_name"], "left_semi").select("file_id").withColumn("_want", F.lit(True))
-    cand_files = files.join(wanted, "file_id", "left")
-    targets = LoadTargets.under(new_run_dir(spark, job))
-    report = load_files(
-        spark,
-        cand_files,
-        targets,
-        profile=profile,
-        initial_ledger=tables.import_ledger(spark, data_dir),
-        candidates=F.col("_want").isNotNull(),
-    )
-    out = expected.join(report.select("folder", F.col("file").alias("file_name"), "status", "rows", "message"),
-                        ["folder", "file_name"], "left")
-    absent = F.col("status").isNull()
-    return out.select(
-        "folder",
-        "file_name",
-        F.when(absent, F.lit(missing_status)).otherwise(F.col("status")).alias("status"),
-        "rows",
-        F.when(absent, F.concat(F.lit("no file named "), F.col("file_name"), F.lit(" in "), F.col("folder")))
-        .otherwise(F.col("message"))
-        .alias("message"),
-    )
+    """Load every lower-case .csv file of every folder; per-folder outcome counts."""
+    targets = LoadTargets.under(new_run_dir(spark, "folder_backfill"))
+    ledger = tables.import_ledger(spark, data_dir)
+    return folder_load(spark, tables.drop_files(spark, data_dir), targets, initial_ledger=ledger)
 
 
 def daily_drop_ingest(spark: SparkSession, data_dir: str, as_of="2025-12-01") -> DataFrame:
     """Per site, load the file named for the day before ``as_of`` (standard profile)."""
-    return _daily(spark, data_dir, as_of, STANDARD, "daily_drop_ingest", "not_found").drop("message")
+    targets = LoadTargets.under(new_run_dir(spark, "daily_drop_ingest"))
+    ledger = tables.import_ledger(spark, data_dir)
+    outcome = daily_load(spark, tables.drop_files(spark, data_dir), targets, as_of, initial_ledger=ledger)
+    return outcome.drop("as_of", "message")
 
 
 def remote_daily_drop_ingest(spark: SparkSession, data_dir: str, as_of="2025-12-01") -> DataFrame:
     """Per site, load the day-before file with the line_cut profile; absent is an error."""
-    return _daily(spark, data_dir, as_of, LINE_CUT, "remote_daily_drop_ingest", "error")
+    targets = LoadTargets.under(new_run_dir(spark, "remote_daily_drop_ingest"))
+    files, ledger = tables.drop_files(spark, data_dir), tables.import_ledger(spark, data_dir)
+    outcome = daily_load(spark, files, targets, as_of, profile=LINE_CUT, missing_status="error", initial_ledger=ledger)
+    return outcome.drop("as_of")
+
+
+def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a fact table up to date as a scheduler does: a load every morning, then one of all folders.
+
+    The table and ledger begin with what the data folder's ``call_facts`` and
+    ``import_ledger`` hold; returns the whole table at the end.
+    """
+    run = new_run_dir(spark, "scheduled_loads")
+    targets = LoadTargets.under(run)
+    files = tables.drop_files(spark, data_dir)
+    fs.seed(spark, targets.table, targets.ledger, tables.import_ledger(spark, data_dir), tables.call_facts(spark, data_dir))
+    first, last = files.agg(F.min(utc_date("landed_at")), F.max(utc_date("landed_at"))).first()
+    if first is not None:
+        daily = LoadTargets(targets.table, targets.ledger, f"{run}/daily_files")
+        daily_load(spark, files, daily, first, last, landed_by_day=True).write.parquet(f"{run}/daily_report")
+        backfill = LoadTargets(targets.table, targets.ledger, f"{run}/backfill_files")
+        folder_load(spark, files, backfill).write.parquet(f"{run}/backfill_report")
+    return fs.read_fact_table(spark, targets.table)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load stopped after writing rows but before recording files, then re-run.
 
     The first pass writes every tried file's rows without recording any file, as a run
-    killed before its ledger step would. The re-run finds none of them in the ledger,
-    rewrites the same partitions and records them, so each row is there once.
+    killed before its ledger step would. The re-run finds none of them in the ledger, loads
+    them anew and records them; the rows of the first pass never count.
     """
     targets = LoadTargets.under(new_run_dir(spark, "resume_interrupted_load"))
     files = tables.drop_files(spark, data_dir)
@@ -174,20 +137,14 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.read_fact_table(spark, table)
 
 
-FILE_PARTITION = ("source_file",)
-
-
-def _upsert_files(spark: SparkSession, data_dir: str, run: str, new_lines: DataFrame) -> str:
-    """Replace, file by file, the fact rows of the files present in ``new_lines``.
-
-    The merge table is partitioned by source file, the unit of replacement: dynamic
-    partition overwrite rewrites exactly the files in ``new_lines`` (de-duplicated and
-    cleaned) and leaves every other file's data in place. Returns the table location.
-    """
-    table = f"{run}/call_facts"
-    fs.write_fact_rows(spark, tables.call_facts(spark, data_dir), table, partition_by=FILE_PARTITION)
-    fs.write_fact_rows(spark, _clean_staged(first_staged_copies(new_lines)), table, partition_by=FILE_PARTITION)
-    return table
+def _upsert_files(spark: SparkSession, data_dir: str, job: str, new_lines: DataFrame) -> DataFrame:
+    """The fact table once the files of ``new_lines`` (de-duplicated and cleaned) replaced their earlier rows."""
+    targets = LoadTargets.under(new_run_dir(spark, job))
+    fs.seed(spark, targets.table, targets.ledger, tables.import_ledger(spark, data_dir), tables.call_facts(spark, data_dir))
+    load_id = fs.new_load_id()
+    fs.write_load(spark, _clean_staged(first_staged_copies(new_lines)), targets.table, targets.ledger, load_id)
+    fs.record_load(spark, targets.ledger, load_id, new_lines.select(F.col("source_file").alias("file_name")))
+    return fs.read_fact_table(spark, targets.table)
 
 
 def load_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,21 +153,14 @@ def load_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     New files are staged file names not in the ledger; after their rows are written
     they are recorded, so a re-run finds nothing new.
     """
-    lines = tables.call_lines(spark, data_dir)
-    ledger = tables.import_ledger(spark, data_dir)
-    names = ledger.select(F.col("file_name").alias("source_file")).distinct()
-    new_lines = lines.join(names, "source_file", "left_anti")
-    run = new_run_dir(spark, "load_staged_lines")
-    table = _upsert_files(spark, data_dir, run, new_lines)
-    fs.seed_ledger(spark, f"{run}/import_ledger", ledger)
-    fs.append_to_ledger(spark, f"{run}/import_ledger", new_lines.select(F.col("source_file").alias("file_name")))
-    return fs.read_fact_table(spark, table)
+    names = tables.import_ledger(spark, data_dir).select(F.col("file_name").alias("source_file")).distinct()
+    new_lines = tables.call_lines(spark, data_dir).join(names, "source_file", "left_anti")
+    return _upsert_files(spark, data_dir, "load_staged_lines", new_lines)
 
 
 def reload_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert by file: every staged file's cleaned lines replace that file's fact rows."""
-    run = new_run_dir(spark, "reload_resent_files")
-    return fs.read_fact_table(spark, _upsert_files(spark, data_dir, run, tables.call_lines(spark, data_dir)))
+    return _upsert_files(spark, data_dir, "reload_resent_files", tables.call_lines(spark, data_dir))
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "call_facts") -> DataFrame:

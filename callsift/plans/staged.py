@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions import text as tx
 from callsift.functions import typing as ty
-from callsift.operators import cleaning
+from callsift.operators import cleaning, contacts
 from callsift.operators.dedupe import first_staged_copies
 from callsift.operators.partitioning import spread
 from callsift.profiles import LINE_CUT, STANDARD
@@ -80,6 +80,12 @@ def parse_call_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_call_date(spark, data_dir, dayfirst=True)
 
 
+def date_order_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each staged file writes its slashed dates day first or month first, and how many are misread."""
+    lines = first_staged_copies(tables.call_lines(spark, data_dir).select("source_file", "line_no", "landed_at", "line_id", "date_appel"))
+    return contacts.date_order_by_file(lines.withColumn("date_appel", tx.clean_text("date_appel")))
+
+
 def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed call date with its ISO week number."""
     d = parse_call_date(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callsift.plans import staged
 from callsift.plans.ingest import LoadTargets
+from callsift.profiles import LINE_CUT
 from callsift.session import new_run_dir
 from callsift.sources import tables
 from callsift.streaming import staged as st
@@ -44,17 +45,26 @@ def streaming_calls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/counts").select("date_appel", F.col("calls").cast("bigint"))
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed CSV files picked up as they arrive, each loaded exactly once."""
-    run = new_run_dir(spark, "incremental_ingest")
+def _load_arriving(spark: SparkSession, data_dir: str, job: str, table: str, **options) -> DataFrame:
+    run = new_run_dir(spark, job)
     targets = LoadTargets.under(run)
-    path = tables.table_path(data_dir, "drop_files")
+    path = tables.table_path(data_dir, table)
     files = st.read_stream(spark, path, spark.read.parquet(path).schema)
-    query = st.ingest_stream(files, targets, f"{run}/_checkpoint", initial_ledger=tables.import_ledger(spark, data_dir))
-    st.run_to_end(query)
+    ledger = tables.import_ledger(spark, data_dir)
+    st.run_to_end(st.ingest_stream(files, targets, f"{run}/_checkpoint", initial_ledger=ledger, **options))
     return st.read_facts(spark, targets)
 
 
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV files picked up as they arrive, each loaded exactly once."""
+    return _load_arriving(spark, data_dir, "incremental_ingest", "drop_files")
+
+
+def incremental_raw_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files from the remote host picked up as they arrive (line_cut profile); of each name the first good delivery is loaded."""
+    return _load_arriving(spark, data_dir, "incremental_raw_drop_ingest", "remote_drops", profile=LINE_CUT, next_copy=True)
+
+
 # SQL stating what each stream holds once all input has arrived (DuckDB dialect).
 
 STREAMING_CLEAN_CALLS_SQL = staged.CLEAN_CALLS_SQL

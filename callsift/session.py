@@ -46,6 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str, levels: int = 1) -> list[str]:
+    """The last ``levels`` parts of every path that matches a glob pattern, in name order."""
+    p, fs, _ = _jvm_path(spark, pattern)
+    found = [status.getPath().toUri().getPath() for status in fs.globStatus(p) or []]
+    return sorted("/".join(path.split("/")[-levels:]) for path in found)
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file (such as a stored schema) through Hadoop's file system."""
     p, fs, _ = _jvm_path(spark, path)

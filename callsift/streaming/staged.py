@@ -125,12 +125,15 @@ def ingest_stream(
     initial_ledger: DataFrame | None = None,
     available_now: bool = True,
     profile: str | Profile = STANDARD,
+    next_copy: bool = False,
 ) -> StreamingQuery:
     """Load each newly landed CSV file once, as the batch load does (either profile).
 
     Each micro-batch runs the load over the files it brings, with the ledger as it
     stands. A name tried by an earlier batch (loaded or failed) is skipped, as a later
-    copy of a name is in one batch load. Reports go to one ``_batch`` folder per batch.
+    copy of a name is in one batch load; with ``next_copy`` only loaded names are, so that
+    a failed file's next copy is tried. Reports go to one ``_batch`` folder per batch. A
+    batch that runs again after its files were recorded keeps its first report.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -138,16 +141,21 @@ def ingest_stream(
         report_root = targets.report
         tried_before = None
         if path_exists(spark, report_root):
-            earlier = spark.read.schema("file string, status string, _batch bigint").parquet(report_root).where(F.col("_batch") < batch_id)
-            tried_before = earlier.where(F.col("status") != "skipped").select(F.col("file").alias("file_name"))
-        batch_targets = LoadTargets(targets.table, targets.ledger, f"{report_root}/_batch={batch_id}")
+            reports = spark.read.schema("file string, status string, _batch bigint").parquet(report_root)
+            mine = reports.where((F.col("_batch") == batch_id) & (F.col("status") == "success")).select(F.col("file").alias("file_name"))
+            if not mine.isEmpty() and mine.join(fs.read_ledger(spark, targets.ledger), "file_name", "left_anti").isEmpty():
+                return
+            if not next_copy:
+                earlier = reports.where((F.col("_batch") < batch_id) & (F.col("status") != "skipped"))
+                tried_before = earlier.select(F.col("file").alias("file_name"))
         load_files(
             spark,
             batch,
-            batch_targets,
+            LoadTargets(targets.table, targets.ledger, f"{report_root}/_batch={batch_id}"),
             profile=profile,
             initial_ledger=initial_ledger,
             tried_before=tried_before,
+            next_copy=next_copy,
         )
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -12,7 +12,8 @@ import pytest
 
 from callsift.functions.text import sanitize_name_py
 from callsift.plans import landing, loading
-from callsift.schema import RAW_CALL_COLUMNS
+from callsift.profiles import LINE_CUT, STANDARD
+from callsift.schema import FACT_COLUMNS, RAW_CALL_COLUMNS
 
 from test_cleaning_bruteforce import clean_row
 from test_parsing_bruteforce import decode, encoding_of, fit, line_cut_records, standard_records
@@ -20,8 +21,12 @@ from test_parsing_bruteforce import decode, encoding_of, fit, line_cut_records,
 FOLDERS = ["sf0.01", "odd"]
 
 
-def landed(data_dir):
-    return pq.read_table(os.path.join(data_dir, "drop_files.parquet")).to_pylist()
+def landed(data_dir, name="drop_files"):
+    return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def table_rows(data_dir, name):
+    return [tuple(r.values()) for r in landed(data_dir, name)]
 
 
 def csv_files(data_dir):
@@ -109,35 +114,41 @@ def test_union_by_name_and_quarantine(spark, data_root, folder):
     assert longs == want_long
 
 
+def python_load(f, line_cut=False):
+    """One file's fact rows in plain Python, or None if it cannot load: decode, parse,
+    check the header, bind by name and clean."""
+    if f["length"] == 0:
+        return None
+    tokens = (LINE_CUT if line_cut else STANDARD).null_tokens
+    header, data = (line_cut_records if line_cut else standard_records)(decode(f["content"], line_cut))
+    names = [sanitize_name_py(h) for h in header if h.strip().upper() != "COMMENTAIRE"]
+    if "" in names or len(set(names)) < len(names) or set(names) - set(FACT_COLUMNS):
+        return None
+    all_names = [sanitize_name_py(h) for h in header]
+    rows = []
+    for r in data:
+        vals = fit(r, len(header))
+        raw = {c: (vals[all_names.index(c)] if c in all_names else None) for c in RAW_CALL_COLUMNS}
+        cleaned = clean_row({"line_id": None, "source_file": f["file_name"], "line_no": None, **raw}, tokens)
+        rows.append(tuple(cleaned[3:]) + (f["file_name"],))
+    return rows
+
+
+def ledger_names(data_dir):
+    return {r["file_name"] for r in pq.read_table(os.path.join(data_dir, "import_ledger.parquet")).to_pylist()}
+
+
+def by_landing(files):
+    return sorted(files, key=lambda f: (f["landed_at"], f["file_id"]))
+
+
 def python_ingest(data_dir, line_cut=False):
-    """The load rules in plain Python: skip by ledger and first-landed copy, decode,
-    parse, check the header, bind by name and clean."""
-    ledger = {r["file_name"] for r in pq.read_table(os.path.join(data_dir, "import_ledger.parquet")).to_pylist()}
-    cands = sorted((f for f in landed(data_dir) if f["file_name"].lower().endswith(".csv")),
-                   key=lambda f: (f["landed_at"], f["file_id"]))
-    seen, rows = set(), []
-    tokens = ("", "NA", "NULL") if not line_cut else None
-    from callsift.profiles import LINE_CUT
-
-    tokens = tokens or LINE_CUT.null_tokens
-    for f in cands:
-        name = f["file_name"]
-        if name in ledger or name in seen:
-            continue
-        seen.add(name)
-        if f["length"] == 0:
-            continue
-        text = decode(f["content"], line_cut)
-        header, data = (line_cut_records if line_cut else standard_records)(text)
-        names = [sanitize_name_py(h) for h in header if h.strip().upper() != "COMMENTAIRE"]
-        if "" in names or len(set(names)) < len(names) or set(names) - set(RAW_CALL_COLUMNS):
-            continue
-        all_names = [sanitize_name_py(h) for h in header]
-        for r in data:
-            vals = fit(r, len(header))
-            raw = {c: (vals[all_names.index(c)] if c in all_names else None) for c in RAW_CALL_COLUMNS}
-            cleaned = clean_row({"line_id": None, "source_file": name, "line_no": None, **raw}, tokens)
-            rows.append(tuple(cleaned[3:]) + (name,))
+    """The load rules in plain Python: skip by ledger and first-landed copy, then load."""
+    seen, rows = ledger_names(data_dir), []
+    for f in by_landing(f for f in landed(data_dir) if f["file_name"].lower().endswith(".csv")):
+        if f["file_name"] not in seen:
+            seen.add(f["file_name"])
+            rows += python_load(f, line_cut) or []
     return rows
 
 

@@ -43,7 +43,7 @@ def decode(c: bytes, lossy: bool) -> str:
             return c.decode("cp1252", errors="ignore")
         return "".join(bytes([b]).decode("cp1252", errors="ignore") or chr(b) for b in c)
     if enc == "utf-16":
-        return c.decode("utf-16")
+        return c.decode("utf-16", errors="ignore" if lossy else "strict")
     return c.decode(enc, errors="ignore" if lossy else "replace")
 
 

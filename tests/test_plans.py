@@ -25,7 +25,7 @@ def test_text_week_filter_pushes_its_week_list(spark, sf001):
 
 def test_week_in_year_filter_prunes_by_date(spark, sf001):
     p = plan(facts.filter_week_range_in_year(spark, sf001))
-    assert ">= 2024-01-08" in p and "<= 2024-01-21" in p
+    assert ">= 2024-01-01" in p and "<= 2024-12-29" in p
     assert "PushedFilters: [IsNotNull(date_appel), IsNotNull(semaine), GreaterThanOrEqual(date_appel" in p
 
 
