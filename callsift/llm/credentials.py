@@ -23,7 +23,8 @@ from callsift.llm.wordhash import text_bytes
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
-KEYWORD = re.compile(rb"password|passwd|secret|token|api_?key")
+# By lookahead, so that words which run into one another at the seam of two texts are all found.
+KEYWORD = re.compile(rb"(?=password|passwd|secret|token|api_?key)")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 SPAN_SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
 
@@ -57,7 +58,7 @@ def pattern_spans(text: bytes) -> list[tuple[int, int, int]]:
 def _batch_spans(data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
     """Pattern spans of each row that has any; byte positions within the row."""
     whole, found = data.tobytes(), {}
-    hits = [m.start() for m in KEYWORD.finditer(whole.lower())] + [m.start() for m in re.finditer(b"AKIA", whole)]
+    hits = [m.start() for m in KEYWORD.finditer(whole.lower())] + [m.start() for m in re.finditer(b"(?=AKIA)", whole)]
     for row in np.unique(np.searchsorted(offsets, hits, side="right") - 1).tolist():
         if spans := pattern_spans(whole[offsets[row] : offsets[row + 1]]):
             found[row] = spans
