@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from callsift.llm.tables import read_table
 
 ROUNDS = 8
+KEY_SETTING = "spark.callsift.pseudonym.key"
+_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_NAME = frozenset(string.ascii_letters + string.digits + "_.%+-")
 FOUND = re.compile(
-    r"(?P<email>[\w.%+-]*[\w%+-]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<ymd>(?<!\d)(?:19|20)\d\d([-/.])\d{1,2}\4\d{1,2}(?!\d))"
-    r"|(?P<dmy>(?<!\d)\d{1,2}([-/.])\d{1,2}\6(?:19|20)\d\d(?!\d))"
+    r"(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
+    r"|(?P<ymd>(?<!\d)(?:19|20)\d\d([-/.])\d{1,2}\3\d{1,2}(?!\d))"
+    r"|(?P<dmy>(?<!\d)\d{1,2}([-/.])\d{1,2}\5(?:19|20)\d\d(?!\d))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d))"
-    r"|(?P<identity>(?<![\w-])\d{3}([- ])\d\d\9\d{4}(?![\w-]))"
+    r"|(?P<identity>(?<![\w-])\d{3}([- ])\d\d\8\d{4}(?![\w-]))"
     r"|(?P<national>(?<![\w+])(?<!\d[.-])(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
     r"|0[1-9](?:[ .-]?\d\d){4}|(?:\(0[1-9]\d{0,3}\)|0[1-9]\d{1,3})[ /-]?\d{3,4}[ -]?\d{3,4})(?!\d|[.-]\d))"
     r"|(?P<number>(?<![\w.])\d(?:[ -]?\d){11,18}(?!\w|\.\d|[ -]\d))",
@@ -36,6 +40,8 @@ FOUND = re.compile(
 #: Identity numbers that can have been issued, and the digits of national phone numbers after a leading 0 or 1.
 _ISSUED = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
 _NATIONAL = {"0": re.compile(r"[1-9]\d+"), "1": re.compile(r"[2-9]\d\d[2-9]\d{6}")}
+#: Country calling codes of one and two digits; all others have three.
+_SHORT_CODES = frozenset("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 
 
@@ -106,24 +112,35 @@ def _among(digits: str, valid: re.Pattern, key: bytes, back: bool) -> str | None
             return out
 
 
+def _kind_of_day(day: dt.date) -> tuple[bool, bool]:
+    """Whether a day can only be read day first or month first, and whether leading zeros show."""
+    return day.day > 12, min(day.day, day.month) < 10
+
+
 def _date(kind: str, text: str, key: bytes, back: bool) -> str | None:
-    """Another date in the same notation. Day-first dates that no calendar has are read month first."""
+    """Another date in the same notation, the same one for all notations of a date.
+
+    Day-first dates that no calendar has are read month first. The new date is of the same
+    kind as the old one, so that it is read in the same way again.
+    """
     parts, split = re.split(r"[-/.]", text), text[4] if kind == "ymd" else text[-5]
     for order in ((0, 1, 2),) if kind == "ymd" else ((2, 1, 0), (2, 0, 1)):
         try:
-            value = dt.date(*[int(parts[i]) for i in order]).toordinal() - _FIRST_DAY
+            old = dt.date(*[int(parts[i]) for i in order])
         except ValueError:
             continue
-        month_first, widths = order == (2, 0, 1), [len(p) for p in parts]
-        if month_first or 1 in widths:
+        widths = [len(p) for p in parts]
+        zeros = any(p[0] == "0" for p in parts)
+        mixed = zeros and 1 in widths  # such as 4.03.1984: a notation of its own
+        if mixed:
             key = _own(key, f"{order} {widths}")
+        value = old.toordinal() - _FIRST_DAY
         while True:
             value = permute(value, _DAYS, key, back)
             new = dt.date.fromordinal(_FIRST_DAY + value)
             of = dict(zip(order, (new.year, new.month, new.day)))
-            out = [f"{of[i]:0{n}}" for i, n in enumerate(widths)]
-            # The new date must be read in the same way again.
-            if [len(p) for p in out] == widths and (not month_first or new.day > 12):
+            out = [f"{of[i]:0{n if mixed else 1 if 1 in widths else 2}}" for i, n in enumerate(widths)]
+            if _kind_of_day(new) == _kind_of_day(old) and (not mixed or [len(p) for p in out] == widths):
                 return split.join(out)
     return None
 
@@ -150,11 +167,23 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         new = _among(digits[len(lead) :], _NATIONAL[lead or "1"], _own(key, kind), back)
         return new and _refill(text, lead + new)
     if kind == "phone":  # the country code stays
-        code = len(re.match(r"\+(\d+)", text)[1]) if re.match(r"\+\d{1,3}[ .(-]", text) else 1
+        code = next((n for n in (1, 2) if digits[:n] in _SHORT_CODES), 3)
         return _refill(text, digits[:code] + _digits(digits[code:], key, back))
     return _refill(text, _digits(digits, key, back))
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where e-mail addresses begin and end: each host is found first, its name read backwards from there."""
+    last = 0
+    for m in _HOST.finditer(text):
+        begin = m.start()
+        while begin > last and text[begin - 1] in _NAME:
+            begin -= 1
+        if begin < m.start() and text[m.start() - 1] != ".":
+            yield begin, m.end()
+            last = m.end()
+
+
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
     """The text with every value replaced, and the kinds of the replaced values."""
     kinds: list[str] = []
@@ -166,7 +195,12 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[s
         kinds.append({"ymd": "date", "dmy": "date", "national": "phone"}.get(m.lastgroup, m.lastgroup))
         return new
 
-    return FOUND.sub(swap, text), kinds
+    out, last = [], 0
+    for begin, end in _addresses(text):
+        out += [FOUND.sub(swap, text[last:begin]), pseudonym("email", text[begin:end], key, back)]
+        kinds.append("email")
+        last = end
+    return "".join([*out, FOUND.sub(swap, text[last:])]), kinds
 
 
 def pseudonymise_texts(docs: DataFrame, key: bytes) -> DataFrame:
@@ -186,7 +220,12 @@ def pseudonymise_texts(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.mapInArrow(run, docs.withColumn("replaced", F.array().cast("array<string>")).schema)
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b"change this key for every release") -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced by pseudonyms."""
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms.
+
+    The key is the session's ``spark.callsift.pseudonym.key``. Without one each run draws its
+    own and nobody can reverse it.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise_texts(docs, key)
+    return pseudonymise_texts(docs, hashlib.blake2b(key.encode()).digest() if key else secrets.token_bytes(64))
