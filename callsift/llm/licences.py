@@ -87,17 +87,28 @@ RULES = (
     ("CC0-1.0", ("cc0-notice",)),
     ("Unlicense", ("unlicense-grant",)),
 )
+#: Every licence may also be stated by its identifier on a line of its own.
+IDENTIFIERS = {f"spdx-{licence}": licence for licence, _ in RULES}
+SENTENCES |= {name: f"SPDX-License-Identifier: {licence}" for name, licence in IDENTIFIERS.items()}
+RULES += tuple((licence, (name,)) for name, licence in IDENTIFIERS.items())
 #: Every known sentence has one of these in lower case, so texts without any need no splitting.
 ANCHORS = re.compile("licen|permission|copyright|redistribut|warrant|unencumbered")
 MAX_GAP = 6
 
-_BREAK = re.compile(r"(?<=[.:!?])[^\w\s]*\s+|\n\s*\n")
+# White space after a run of punctuation that holds the end of a sentence, or a blank line.
+_BREAK = re.compile(r"(?<![^\w\s])(?=[^\w\s.:!?]*+[.:!?])[^\w\s]++\s+|\n\s*\n")
 _WORD = re.compile(r"[a-z0-9]+")
+# What may differ in a known sentence: the work that is licensed, and the holder whose name is protected.
+_SUBJECT = re.compile(r"^(?:this|the) (?:[a-z0-9]+ ){1,4}?(?:is|are) (?=(?:licensed|released) under )")
+_HOLDER = re.compile(r"\b(neither\s+the\s+names?\s+of)\s[^;]{1,200}?\snor\s+the\s+names?\s+of\s+(?:its|their|any)\s", re.I)
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case letters and digits in words, so that punctuation, markup and line breaks don't matter."""
-    return " ".join(_WORD.findall(sentence.lower()))
+    """Lower-case letters and digits in words, so that punctuation, markup and line breaks don't matter.
+
+    'This project is licensed under' counts as 'licensed under'.
+    """
+    return _SUBJECT.sub("", " ".join(_WORD.findall(sentence.lower())))
 
 
 def _beginnings(known: dict[str, str]) -> set[str]:
@@ -112,6 +123,7 @@ def _sentences(text: str, known: dict[str, str], beginnings: set[str]) -> list[t
     empty comment lines included.
     """
     out = []
+    text = _HOLDER.sub(r"\1 the copyright holder nor the names of its ", text)
     ends = [0, *(m.end() for m in _BREAK.finditer(text)), len(text)]
     pieces = [(place, words) for place, (a, b) in enumerate(zip(ends, ends[1:])) for line in text[a:b].splitlines() if (words := normalised(line))]
     i = 0
