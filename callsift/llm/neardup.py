@@ -10,11 +10,14 @@ part with a chance of over a third, so they miss one another with a chance below
 
 Texts with equal sets count as one node throughout. In each bucket of equal signatures
 the members are paired with the bucket's first few; a 64-bit sketch drops pairs that are
-far from similar, and all others are compared exactly, best candidates first. Pairs whose
-nodes are already connected need no comparison, so large groups of near copies cost about
-one comparison for each member. Large buckets whose members are not all connected by then
-hold texts that merely share a passage: there the sketches of all other members are
-compared too, block by block, and close pairs of unconnected nodes are compared exactly.
+far from similar. Each node is compared exactly with the partner it shares most buckets
+with, which connects groups of near copies at one comparison for each member.
+
+A large bucket whose members are not all connected by then holds texts that merely share a
+passage. Its members meet again by their rarest shingles: two sets of similarity 0.8 share
+one among the rarest fifth of each, early enough for the rest to make up the overlap. A
+common passage is not rare, so texts that have little else in common never become pairs,
+however many there are.
 """
 
 from __future__ import annotations
@@ -34,8 +37,7 @@ SHINGLE = 5
 MOST_PARTS = 40
 HEADS = 8
 SAME_BITS = 43
-BLOCK = 2048
-LONG_SAME_BITS = 864
+BLOCK = 4096
 _U = np.uint64
 _TOPS = [1]
 while _TOPS[-1] < 1 << 40:
@@ -119,7 +121,7 @@ def with_signatures(docs: DataFrame) -> DataFrame:
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by signature, each member with the first few of its bucket, if their sketches are close.
 
-    Members beyond the first few follow as rows of their own: node, signature and sketch.
+    The members of buckets with more than those follow as rows of their own: node, signature and sketch.
     """
     kept = [np.zeros(0, np.int64)] * 3
     for batch in batches:
@@ -139,7 +141,9 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         a, b = (np.concatenate(x) for x in zip(*found))
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.nulls(len(a), pa.int64())], ["a", "b", "sketch"])
         later = place[(place - start >= HEADS) & (place >= old)]
-        yield pa.RecordBatch.from_arrays([pa.array(x[later]) for x in (node, sig, bits)], ["a", "b", "sketch"])
+        heads = (start[later[later - start[later] == HEADS], None] + np.arange(HEADS)).ravel()
+        members = np.concatenate((heads, later))
+        yield pa.RecordBatch.from_arrays([pa.array(x[members]) for x in (node, sig, bits)], ["a", "b", "sketch"])
         # The last bucket may go on in the next batch: its first members stay.
         tail = slice(first[-1], min(first[-1] + HEADS, len(sig)))
         kept = [x[tail] for x in (sig, node, bits)]
@@ -148,59 +152,63 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def candidates(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes (a > b) that share signatures, with the number ``n`` of buckets that paired them.
 
-    Rows with a ``sketch`` are no pairs but the later members of large buckets: ``a`` is the node, ``b`` the signature.
+    Rows with a ``sketch`` are no pairs but the members of large buckets: ``a`` is the node, ``b`` the signature.
     """
     rows = nodes.select(F.explode("signatures").alias("signature"), "node", "sketch")
     buckets = rows.repartition("signature").sortWithinPartitions("signature", "node")
     return buckets.mapInArrow(_bucket_pairs, "a bigint, b bigint, sketch bigint").where("a != b").groupBy("a", "b", "sketch").agg(F.count("*").alias("n"))
 
 
-def unconnected(later: DataFrame, found: DataFrame) -> DataFrame:
-    """The later members (``node``, ``signature``, ``sketch``) of buckets whose members are not all connected yet.
-
-    Adds ``component`` and ``chunks``, the number of chunks of about BLOCK members in the bucket.
-    """
-    placed = later.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    buckets = placed.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-    return placed.join(buckets.where("_low < _high").drop("_low", "_high"), "signature")
+def unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``node``, ``sketch`` and ``component`` of the members (``node``, ``signature``, ``sketch``) of buckets that are not all connected yet."""
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    buckets = placed.groupBy("signature").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return placed.join(buckets.where("_low < _high"), "signature").select("node", "sketch", "component").distinct()
 
 
-def long_sketches(texts: DataFrame) -> DataFrame:
-    """``node`` and ``long_sketch`` (1,024 bits), which tells sets of similarity 0.8 from those below about 0.7."""
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``node`` and its sorted set of ``shingles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([sketch(s, 1024).tobytes() for s in _sets(batch.column(1))], pa.binary())], ["node", "long_sketch"])
+        for whole in batches:
+            for i in range(0, len(whole), 256):
+                batch = whole.slice(i, 256)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.astype(np.int64) for s in _sets(batch.column(1))], pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return texts.select("node", "text").mapInArrow(run, "node bigint, long_sketch binary")
+    return texts.select("node", "text").mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def _block_pairs(block: pa.Table) -> pa.Table:
-    """Close pairs of unconnected nodes between the two chunks of a block (or inside its only one)."""
-    node, bits, group, own, i, j = (block[c].to_numpy() for c in ("node", "sketch", "component", "_own", "_i", "_j"))
-    long = np.frombuffer(b"".join(block["long_sketch"].to_pylist()), _U).reshape(len(node), -1)
-    left, right, found = np.flatnonzero(own == i), np.flatnonzero(own == j), [(node[:0], node[:0])]
-    for k in range(0, len(left), 64):
-        some = left[k : k + 64]
-        close = np.bitwise_count(~(bits[some, None] ^ bits[right]).view(_U)) >= SAME_BITS
-        x, y = np.nonzero(close & (group[some, None] != group[right]))
-        x, y = some[x], right[y]
-        same = np.bitwise_count(~(long[x] ^ long[y])).sum(axis=1, dtype=np.int64) >= LONG_SAME_BITS
-        found.append((node[x[same]], node[y[same]]))
-    a, b = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``node``, ``size`` and ``place``: for each set the shingles by which a similar one must meet it.
+
+    Each set is put in order from its rarest shingle to its most common one. Similar sets
+    share one at a place among the first ``100 - percent`` percent of both. Shingles that no
+    other set has keep their place but are left out.
+    """
+    rows = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    of_node = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(of_node) + F.row_number().over(of_node.orderBy("n", "shingle")) - 1
+    ordered = rows.join(shared, "shingle").withColumn("place", place)
+    return ordered.where(100 * F.col("place") <= (100 - percent) * F.col("size")).select("shingle", "node", "size", "place")
 
 
-def later_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Close pairs of unconnected nodes that share a bucket, among all its later members.
+def later_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a > b) of unconnected members that may be similar, by their rarest shingles.
 
-    Each pair of a bucket's chunks is one small group, so the work on a bucket of any size
-    spreads over tasks.
+    Entries of a very common shingle are cut into chunks, so that its pairs are looked for by many tasks.
     """
-    rows = members.join(sketches, "node").withColumn("_own", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
-    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    rows = rows.select("signature", "node", "sketch", "long_sketch", "component", "_own", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
-    return rows.groupBy("signature", "_i", "_j").applyInArrow(_block_pairs, "a bigint, b bigint").distinct()
+    entries = stored(rarest_shingles(shingle_sets(texts), percent), "near-rare")
+    chunks = entries.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = stored(entries.join(chunks, "shingle").join(members, "node"), "near-rare")
+    a = rows.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int")).alias("a")
+    b = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).alias("b")
+    left = lambda side: F.col(f"{side}.size") - F.col(f"{side}.place")
+    enough = (100 + percent) * F.least(left("a"), left("b")) >= percent * (F.col("a.size") + F.col("b.size"))
+    close = F.bit_count(F.bitwise_not(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))) >= SAME_BITS
+    same_place = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.chunk") == F.col("b.chunk"))
+    apart = (F.col("a.node") > F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, same_place & apart & enough & close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -238,21 +246,22 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     pairs = shared.where("sketch is null").select("a", "b", "n")
     texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "near-texts")
 
-    # First each node with the partner it shares most buckets with, then all pairs that are still apart.
+    # First each node with the partner it shares most buckets with.
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
     links = stored(similar(pairs.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("a", "b"), texts, percent), "near-links")
     found = components(links)
-    of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null").select("a", "b")
-    links = links.union(stored(similar(apart, texts, percent), "near-links"))
-    found = components(links)
 
-    later = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
-    members = stored(unconnected(later, found), "near-later")
-    if not members.isEmpty():
-        texts = stored(texts_of(members.select("node"), nodes, docs), "near-texts")
-        rest = stored(later_pairs(members, long_sketches(texts)), "near-pairs")
-        found = components(links.union(stored(similar(rest, texts, percent), "near-links")))
+    # Then what is still apart: members of large buckets by their rarest shingles, all others pair by pair.
+    large = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
+    members = stored(unconnected(large, found), "near-later")
+    of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
+    met = lambda side: members.select(F.col("node").alias(side), F.lit(True).alias(f"_met_{side}"))
+    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null")
+    apart = apart.join(met("a"), "a", "left").join(met("b"), "b", "left").where("_met_a is null or _met_b is null").select("a", "b")
+    rest = later_pairs(members, texts_of(members.select("node"), nodes, docs), percent)
+    both = stored(apart.union(rest), "near-pairs")
+    texts = stored(texts_of(both.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "near-texts")
+    found = components(links.union(stored(similar(both, texts, percent), "near-links")))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
