@@ -123,7 +123,7 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     The members of buckets with more than those follow as rows of their own: node, signature and sketch.
     """
-    kept = [np.zeros(0, np.int64)] * 3
+    kept, columns = [np.zeros(0, np.int64)] * 3, ["a", "b", "sketch", "first_few"]
     for batch in batches:
         old = len(kept[0])
         sig, node, bits = (np.concatenate((k, c.to_numpy(zero_copy_only=False))) for k, c in zip(kept, batch.columns))
@@ -137,26 +137,27 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             p = place[(start + k < place) & (place >= old)]
             head = start[p] + k
             p, head = (x[np.bitwise_count(~(bits[p] ^ bits[head]).view(_U)) >= SAME_BITS] for x in (p, head))
-            found.append((node[p], node[head]))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.nulls(len(a), pa.int64())], ["a", "b", "sketch"])
+            found.append((node[p], node[head], p - start[p] < HEADS))
+        a, b, first_few = (np.concatenate(x) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.nulls(len(a), pa.int64()), pa.array(first_few)], columns)
         later = place[(place - start >= HEADS) & (place >= old)]
         heads = (start[later[later - start[later] == HEADS], None] + np.arange(HEADS)).ravel()
         members = np.concatenate((heads, later))
-        yield pa.RecordBatch.from_arrays([pa.array(x[members]) for x in (node, sig, bits)], ["a", "b", "sketch"])
+        yield pa.RecordBatch.from_arrays([*(pa.array(x[members]) for x in (node, sig, bits)), pa.nulls(len(members), pa.bool_())], columns)
         # The last bucket may go on in the next batch: its first members stay.
         tail = slice(first[-1], min(first[-1] + HEADS, len(sig)))
         kept = [x[tail] for x in (sig, node, bits)]
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes (a > b) that share signatures, with the number ``n`` of buckets that paired them.
+    """Pairs of nodes (a > b) that share signatures, with the number ``n`` of buckets that paired them, and whether in one both were among the first few.
 
     Rows with a ``sketch`` are no pairs but the members of large buckets: ``a`` is the node, ``b`` the signature.
     """
     rows = nodes.select(F.explode("signatures").alias("signature"), "node", "sketch")
     buckets = rows.repartition("signature").sortWithinPartitions("signature", "node")
-    return buckets.mapInArrow(_bucket_pairs, "a bigint, b bigint, sketch bigint").where("a != b").groupBy("a", "b", "sketch").agg(F.count("*").alias("n"))
+    found = buckets.mapInArrow(_bucket_pairs, "a bigint, b bigint, sketch bigint, first_few boolean").where("a != b")
+    return found.groupBy("a", "b", "sketch").agg(F.count("*").alias("n"), F.max("first_few").alias("first_few"))
 
 
 def unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -243,12 +244,13 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     # Copies collapse here, in each task before anything is shuffled.
     nodes = stored(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("signatures").alias("signatures")), "near-nodes")
     shared = stored(candidates(nodes), "near-pairs")
-    pairs = shared.where("sketch is null").select("a", "b", "n")
-    texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "near-texts")
+    pairs = shared.where("sketch is null")
+    texts_for = lambda some: stored(texts_of(some.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "near-texts")
 
     # First each node with the partner it shares most buckets with.
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
-    links = stored(similar(pairs.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("a", "b"), texts, percent), "near-links")
+    partners = stored(pairs.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("a", "b"), "near-partners")
+    links = stored(similar(partners, texts_for(partners), percent), "near-links")
     found = components(links)
 
     # Then what is still apart: members of large buckets by their rarest shingles, all others pair by pair.
@@ -256,12 +258,11 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     members = stored(unconnected(large, found), "near-later")
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
     met = lambda side: members.select(F.col("node").alias(side), F.lit(True).alias(f"_met_{side}"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null")
+    apart = pairs.where("first_few").select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null")
     apart = apart.join(met("a"), "a", "left").join(met("b"), "b", "left").where("_met_a is null or _met_b is null").select("a", "b")
     rest = later_pairs(members, texts_of(members.select("node"), nodes, docs), percent)
     both = stored(apart.union(rest), "near-pairs")
-    texts = stored(texts_of(both.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "near-texts")
-    found = components(links.union(stored(similar(both, texts, percent), "near-links")))
+    found = components(links.union(stored(similar(both, texts_for(both), percent), "near-links")))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
