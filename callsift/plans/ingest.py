@@ -88,7 +88,7 @@ def landed_within(files: DataFrame, wanted: DataFrame) -> DataFrame:
     span = wanted.agg((F.min("landed_at") - day).alias("first"), (F.max("landed_at") + day).alias("last")).first()
     landed = F.col("landed_at")
     if span["first"] is None:
-        return files
+        return files.where(landed.isNull())
     return files.where(landed.isNull() | ((landed >= F.lit(span["first"])) & (landed <= F.lit(span["last"]))))
 
 
@@ -221,10 +221,11 @@ def load_files(
             decisions = first_loadable(decisions, checked)
         if tried_any:
             loadable = decisions.where("tried").join(checked.where("problem is null"), "file_id", "left_semi")
-            rows = fact_rows(parse_tried(files, loadable, profile, include_comment), profile, dayfirst, include_comment)
-            fs.write_load(spark, rows, targets.table, targets.ledger, load_id, schema)
-            if rejects is not None:
-                long_rows(files, loadable, profile).write.mode("append").parquet(rejects)
+            if not loadable.isEmpty():
+                rows = fact_rows(parse_tried(files, loadable, profile, include_comment), profile, dayfirst, include_comment)
+                fs.write_load(spark, rows, targets.table, targets.ledger, load_id, schema)
+                if rejects is not None:
+                    long_rows(files, loadable, profile).write.mode("append").parquet(rejects)
         report = load_report(decisions, checked, fs.rows_per_loaded_file(spark, targets.table, load_id))
         report.write.mode("overwrite").parquet(targets.report)
     finally:
