@@ -17,7 +17,8 @@ A large bucket whose members are not all connected by then holds texts that mere
 passage. Its members meet again by their rarest shingles: two sets of similarity 0.8 share
 one among the rarest fifth of each, early enough for the rest to make up the overlap. A
 common passage is not rare, so texts that have little else in common never become pairs,
-however many there are.
+however many there are. Each member is compared with a few of those it meets first, which
+connects what is left of large groups; only then does every pair that is still apart count.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ SHINGLE = 5
 MOST_PARTS = 40
 HEADS = 8
 SAME_BITS = 43
+MEETINGS = (4, 32)
 BLOCK = 4096
 _U = np.uint64
 _TOPS = [1]
@@ -194,22 +196,46 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.where(100 * F.col("place") <= (100 - percent) * F.col("size")).select("shingle", "node", "size", "place")
 
 
-def later_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _close() -> Column:
+    return F.bit_count(F.bitwise_not(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))) >= SAME_BITS
+
+
+def first_meetings(members: DataFrame, entries: DataFrame, most: int) -> DataFrame:
+    """Each member with the ``most`` likeliest (a, b) of those it meets: two random members for each of its rarest shingles.
+
+    Most groups of near copies are connected by these pairs, whose number grows with that of the members.
+    """
+    rows = entries.select("shingle", "node").join(members, "node")
+    other, by = F.struct("node", "sketch", "component"), F.xxhash64("node", "shingle", F.lit(most))
+    drawn = rows.groupBy("shingle").agg(F.min_by(other, by).alias("low"), F.max_by(other, by).alias("high"))
+    drawn = drawn.select("shingle", F.explode(F.array("low", "high")).alias("drawn")).select("shingle", "drawn.*")
+    met = rows.alias("a").join(drawn.alias("b"), "shingle").where((F.col("a.component") != F.col("b.component")) & _close())
+    apart = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))).alias("apart")
+    found = met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), apart).distinct()
+    nearest = Window.partitionBy("a").orderBy("apart", "b")
+    return found.withColumn("_r", F.row_number().over(nearest)).where(F.col("_r") <= most).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def later_pairs(members: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """Pairs (a > b) of unconnected members that may be similar, by their rarest shingles.
 
-    Entries of a very common shingle are cut into chunks, so that its pairs are looked for by many tasks.
+    For each shingle one component, most likely the largest, is the main one. Only members
+    outside it look for partners, so a large group that is connected costs nothing more.
+    The seekers of a very common shingle are cut into chunks, for many tasks.
     """
-    entries = stored(rarest_shingles(shingle_sets(texts), percent), "near-rare")
-    chunks = entries.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = stored(entries.join(chunks, "shingle").join(members, "node"), "near-rare")
-    a = rows.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int")).alias("a")
+    rows = entries.join(members, "node")
+    main = rows.groupBy("shingle").agg(F.min_by("component", F.xxhash64("node", "shingle")).alias("main"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    rows = rows.join(main.where("_low < _high").drop("_low", "_high"), "shingle").withColumn("seeks", F.col("component") != F.col("main"))
+    chunks = rows.where("seeks").groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
+    rows = stored(rows.join(chunks, "shingle"), "near-rare")
+    a = rows.where("seeks").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int")).alias("a")
     b = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).alias("b")
     left = lambda side: F.col(f"{side}.size") - F.col(f"{side}.place")
     enough = (100 + percent) * F.least(left("a"), left("b")) >= percent * (F.col("a.size") + F.col("b.size"))
-    close = F.bit_count(F.bitwise_not(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))) >= SAME_BITS
     same_place = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.chunk") == F.col("b.chunk"))
-    apart = (F.col("a.node") > F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, same_place & apart & enough & close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    apart = (~F.col("b.seeks") | (F.col("a.node") > F.col("b.node"))) & (F.col("a.component") != F.col("b.component"))
+    ends = F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")
+    return a.join(b, same_place & apart & enough & _close()).select(*ends).distinct()
 
 
 def texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -256,11 +282,17 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     # Then what is still apart: members of large buckets by their rarest shingles, all others pair by pair.
     large = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
     members = stored(unconnected(large, found), "near-later")
+    entries = stored(rarest_shingles(shingle_sets(texts_of(members.select("node"), nodes, docs)), percent), "near-rare")
+    for most in () if members.isEmpty() else MEETINGS:
+        meetings = stored(first_meetings(members, entries, most), "near-pairs")
+        links = links.union(stored(similar(meetings, texts_for(meetings), percent), "near-links"))
+        found = components(links)
+        members = stored(members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-later")
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
     met = lambda side: members.select(F.col("node").alias(side), F.lit(True).alias(f"_met_{side}"))
     apart = pairs.where("first_few").select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null")
     apart = apart.join(met("a"), "a", "left").join(met("b"), "b", "left").where("_met_a is null or _met_b is null").select("a", "b")
-    rest = later_pairs(members, texts_of(members.select("node"), nodes, docs), percent)
+    rest = later_pairs(members, entries, percent)
     both = stored(apart.union(rest), "near-pairs")
     found = components(links.union(stored(similar(both, texts_for(both), percent), "near-links")))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
