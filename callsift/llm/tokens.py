@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,10 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri if re.match(r"\w+:", uri) else f"file://{os.path.abspath(uri)}")
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that treats the names of special tokens as ordinary text."""
+def load_tokenizer(definition: str, special_names: bool = False) -> Tokenizer:
+    """A tokenizer that treats the names of special tokens in a text as ordinary text, or with ``special_names`` as those tokens."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_names
     return tokenizer
 
 
@@ -69,7 +70,8 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.slots, self.pool = tokenizer, {}, np.zeros(0, np.uint32)
+        self.tokenizer, self.pool = tokenizer, np.zeros(0, np.uint32)
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes of pieces, and their slots
         self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +80,22 @@ class PieceEncoder:
         if len(self.pool) > _CACHED_IDS:
             self.__init__(self.tokenizer)
         distinct, first, which = np.unique(segment_hashes(data, starts, ALL_BYTES), return_index=True, return_inverse=True)
-        slots = np.array([self.slots.get(h, -1) for h in distinct.tolist()], dtype=np.int64)
-        new = np.flatnonzero(slots < 0)
+        place = np.searchsorted(self.known, distinct)
+        found = np.append(self.known, np.uint64(0))[place] == distinct
+        found &= place < len(self.known)
+        slots = np.append(self.slots, 0)[place]
+        new = np.flatnonzero(~found)
         if len(new):
             ends, whole = np.append(starts, len(data)), data.tobytes()
             pieces = [whole[ends[i] : ends[i + 1]].decode("utf-8", "replace") for i in first[new].tolist()]
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             slots[new] = len(self.size) + np.arange(len(new))
-            self.slots.update(zip(distinct[new].tolist(), slots[new].tolist()))
+            self.known = np.insert(self.known, place[new], distinct[new])
+            self.slots = np.insert(self.slots, place[new], slots[new])
             self.begin = np.append(self.begin, len(self.pool) + np.cumsum(sizes) - sizes)
             self.size = np.append(self.size, sizes)
-            self.pool = np.append(self.pool, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum())))
+            self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
         slots = slots[which]
         size = self.size[slots]
         ends = np.concatenate(([0], np.cumsum(size)))
@@ -132,12 +138,13 @@ def train_dictionary(docs: DataFrame, definition: str, size: int = 65_536, sampl
     return (rows[0]["width"] if rows else "<u4"), dictionary
 
 
-def write_token_files(docs: DataFrame, folder: str, definition: str) -> None:
+def write_token_files(docs: DataFrame, folder: str, definition: str, special_names: bool = False) -> None:
     """Encode all documents and write the corpus to a new folder on a shared file system.
 
     ``docs`` has ``doc_id`` and ``text``. Null texts count as empty and, like every
     document, end with the id 0. Null ids come first; documents of equal ids are all
     written. An empty table gives an empty index. ``definition`` is a tokenizer's JSON.
+    The name of a special token in a text is ordinary text unless ``special_names`` is set.
     """
     spark = docs.sparkSession
     width, dictionary = train_dictionary(docs, definition)
@@ -150,7 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         definition, dictionary = shared.value
-        encoder = PieceEncoder(load_tokenizer(definition))
+        encoder = PieceEncoder(load_tokenizer(definition, special_names))
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         fs, root = file_system(folder)
         shard, offset, before = TaskContext.get().partitionId(), 32, 0
@@ -218,14 +225,14 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def tokenised(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def tokenised(docs: DataFrame, tokenizer: str | None = None, special_names: bool = False) -> DataFrame:
     """Write documents as token files in the shared folder; per document, what the files hold."""
     folder = new_run_dir(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_definition(tokenizer))
+    write_token_files(docs, folder, tokenizer_definition(tokenizer), special_names)
     # crc32 of the ids as little-endian unsigned 32-bit integers
     return read_token_files(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all documents to token files and read them back."""
-    return tokenised(read_table(spark, data_dir, "documents"))
+    """Encode all documents to token files, as the tokenizer does by itself, and read them back."""
+    return tokenised(read_table(spark, data_dir, "documents"), special_names=True)
