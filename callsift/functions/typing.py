@@ -94,13 +94,17 @@ def to_int64(c: Column | str) -> Column:
     """Exact 64-bit integer from decimal text; fractions, junk and overflow are NULL.
 
     '007' is 7, '12.0' is 12, '1e3' is 1000 and '9007199254740993' stays exact, while
-    '12.5', 'inf', '12d' and '9223372036854775808' are NULL.
+    '12.5', '1.00000000000000000001e0', 'inf', '12d' and '9223372036854775808' are NULL.
     """
     c = _col(c)
     exact = c.try_cast("decimal(38,18)")
-    approx = c.try_cast("double")
-    # Digits beyond the decimal's scale are rounded away, so fractions are also found in the text.
-    whole = (exact % 1 == 0) & (approx % 1 == 0) & ~c.rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*$")
+    # Digits beyond the decimal's scale are rounded away, so the place of the last digit other
+    # than 0 is found in the text: the exponent must bring it to the left of the point.
+    units = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
+    fraction = F.rtrim(F.regexp_extract(c, r"\.([0-9]*)", 1), F.lit("0"))
+    place = F.when(fraction != "", F.length(fraction)).otherwise(F.length(F.rtrim(units, F.lit("0"))) - F.length(units))
+    exponent = F.coalesce(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)$", 1).try_cast("double"), F.lit(0.0))
+    whole = (place <= exponent) | ~c.rlike(r"^[^eE]*[1-9]")
     # Plain integers of up to 18 digits always fit: cast them directly.
     return F.when(c.rlike(_PLAIN_INT), c.try_cast("bigint")).when(
         c.rlike(_NUMBER) & whole, exact.try_cast("bigint")

@@ -104,10 +104,14 @@ def test_call_timestamp(spark):
 
 def test_to_int64(spark):
     vals = ["007", "12.0", "1e3", "-3", "9007199254740993", "12.5", "abc", "inf", "12d",
-            "9223372036854775808", "9223372036854775807", "+5", "1e-30", None, "3000.0"]
+            "9223372036854775808", "9223372036854775807", "+5", "1e-30", None, "3000.0",
+            "1.00000000000000000001e0", "1.50e1", "1.25e1", "1200e-2", "1210e-2", "0.0e-5", ".5e1", "1e-99999999999",
+            "1000000000000000000001e-21"]
     got = one_col(spark, vals, ty.to_int64)
     assert got == [7, 12, 1000, -3, 9007199254740993, None, None, None, None,
-                   None, 9223372036854775807, 5, None, None, 3000]
+                   None, 9223372036854775807, 5, None, None, 3000,
+                   None, 15, None, 12, None, 0, 5, None,
+                   None]
 
 
 def test_phone_digits_keeps_unicode_digits(spark):
