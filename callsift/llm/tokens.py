@@ -34,6 +34,7 @@ END_ID = 0
 INDEX = "doc_id bigint, shard int, offset bigint, length bigint, n_tokens bigint, before bigint"
 _CACHED_IDS = 8_000_000
 _CHUNK = 4 << 20
+_JOINED = 1_000
 _THREE = np.isin(np.arange(256), (0xE1, 0xE2, 0xE3))
 
 
@@ -71,9 +72,33 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.pool = tokenizer, np.zeros(0, np.uint32)
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
         self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes of pieces, and their slots
         self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def single(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that are encoded one by one, end to end, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def joined(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces whose neighbours don't matter: many are encoded as one text and told apart by their tokens' bytes."""
+        out = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        for i in range(0, len(pieces), _JOINED):
+            some = pieces[i : i + _JOINED]
+            ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)))
+            text = b"".join(some).decode("utf-8", "replace")
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            bytes_before = np.cumsum(self.token_bytes[ids])
+            last = np.searchsorted(bytes_before, ends)
+            # Invalid bytes, or a vocabulary that isn't of bytes, leave tokens that don't end where pieces do.
+            exact = len(ids) and bytes_before[-1] == ends[-1] and (bytes_before[last] == ends).all()
+            out.append((ids, np.diff(last + 1, prepend=0)) if exact else self.single(some))
+        return tuple(map(np.concatenate, zip(*out)))
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All token ids end to end, and each row's offsets among them."""
         starts = piece_starts(data, offsets)
@@ -87,15 +112,21 @@ class PieceEncoder:
         new = np.flatnonzero(~found)
         if len(new):
             ends, whole = np.append(starts, len(data)), data.tobytes()
-            pieces = [whole[ends[i] : ends[i + 1]].decode("utf-8", "replace") for i in first[new].tolist()]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            # Where a text begins or ends, a piece may not stand beside any other.
+            alone = np.isin(ends[first[new]], offsets) | np.isin(ends[first[new] + 1], offsets)
+            new = np.concatenate((new[~alone], new[alone]))
+            pieces = [whole[a:b] for a, b in zip(ends[first[new]].tolist(), ends[first[new] + 1].tolist())]
+            together = len(new) - int(alone.sum())
+            ids, sizes = self.joined(pieces[:together])
+            rest_ids, rest_sizes = self.single(pieces[together:])
+            ids, sizes = np.append(ids, rest_ids), np.append(sizes, rest_sizes)
             slots[new] = len(self.size) + np.arange(len(new))
-            self.known = np.insert(self.known, place[new], distinct[new])
-            self.slots = np.insert(self.slots, place[new], slots[new])
+            order = np.sort(new)
+            self.known = np.insert(self.known, place[order], distinct[order])
+            self.slots = np.insert(self.slots, place[order], slots[order])
             self.begin = np.append(self.begin, len(self.pool) + np.cumsum(sizes) - sizes)
             self.size = np.append(self.size, sizes)
-            self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+            self.pool = np.append(self.pool, ids)
         slots = slots[which]
         size = self.size[slots]
         ends = np.concatenate(([0], np.cumsum(size)))
