@@ -38,7 +38,7 @@ SHINGLE = 5
 MOST_PARTS = 40
 HEADS = 8
 SAME_BITS = 43
-MEETINGS = (4, 32)
+MEETINGS = 32
 BLOCK = 4096
 _U = np.uint64
 _TOPS = [1]
@@ -283,8 +283,8 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     large = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
     members = stored(unconnected(large, found), "near-later")
     entries = stored(rarest_shingles(shingle_sets(texts_of(members.select("node"), nodes, docs)), percent), "near-rare")
-    for most in () if members.isEmpty() else MEETINGS:
-        meetings = stored(first_meetings(members, entries, most), "near-pairs")
+    if not members.isEmpty():
+        meetings = stored(first_meetings(members, entries, MEETINGS), "near-pairs")
         links = links.union(stored(similar(meetings, texts_for(meetings), percent), "near-links"))
         found = components(links)
         members = stored(members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-later")
