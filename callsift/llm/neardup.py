@@ -18,7 +18,8 @@ passage. Its members meet again by their rarest shingles: two sets of similarity
 one among the rarest fifth of each, early enough for the rest to make up the overlap. A
 common passage is not rare, so texts that have little else in common never become pairs,
 however many there are. Each member is compared with a few of those it meets first, which
-connects what is left of large groups; only then does every pair that is still apart count.
+connects what is left of large groups. Texts at the edge of a group are similar to few of its
+members, so those still apart meet many more; only then does every pair that is left count.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ SHINGLE = 5
 MOST_PARTS = 40
 HEADS = 8
 SAME_BITS = 43
-MEETINGS = 32
+MEETINGS = ((2, 8), (4, 24), (8, 48))
 BLOCK = 4096
 _U = np.uint64
 _TOPS = [1]
@@ -200,19 +201,21 @@ def _close() -> Column:
     return F.bit_count(F.bitwise_not(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))) >= SAME_BITS
 
 
-def first_meetings(members: DataFrame, entries: DataFrame, most: int) -> DataFrame:
-    """Each member with the ``most`` likeliest (a, b) of those it meets: two random members for each of its rarest shingles.
+def meetings(members: DataFrame, entries: DataFrame, draws: int, most: int) -> DataFrame:
+    """Each member with the ``most`` likeliest (a, b) of those it meets: ``draws`` random members for each of its rarest shingles.
 
-    Most groups of near copies are connected by these pairs, whose number grows with that of the members.
+    Members of the component that a shingle draws first don't look for others there, so what
+    is connected already costs nothing. The number of pairs grows with that of the members.
     """
     rows = entries.select("shingle", "node").join(members, "node")
-    other, by = F.struct("node", "sketch", "component"), F.xxhash64("node", "shingle", F.lit(most))
-    drawn = rows.groupBy("shingle").agg(F.min_by(other, by).alias("low"), F.max_by(other, by).alias("high"))
-    drawn = drawn.select("shingle", F.explode(F.array("low", "high")).alias("drawn")).select("shingle", "drawn.*")
-    met = rows.alias("a").join(drawn.alias("b"), "shingle").where((F.col("a.component") != F.col("b.component")) & _close())
-    apart = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))).alias("apart")
-    found = met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), apart).distinct()
-    nearest = Window.partitionBy("a").orderBy("apart", "b")
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("node", "shingle", F.lit(draws)), "node")
+    drawn = rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= draws)
+    drawn = drawn.withColumn("main", F.first("component").over(order))
+    apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.component") != F.col("b.main"))
+    met = rows.alias("a").join(drawn.alias("b"), "shingle").where(apart & _close())
+    differing = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))).alias("differing")
+    found = met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), differing).distinct()
+    nearest = Window.partitionBy("a").orderBy("differing", "b")
     return found.withColumn("_r", F.row_number().over(nearest)).where(F.col("_r") <= most).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -283,9 +286,13 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     large = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
     members = stored(unconnected(large, found), "near-later")
     entries = stored(rarest_shingles(shingle_sets(texts_of(members.select("node"), nodes, docs)), percent), "near-rare")
-    if not members.isEmpty():
-        meetings = stored(first_meetings(members, entries, MEETINGS), "near-pairs")
-        links = links.union(stored(similar(meetings, texts_for(meetings), percent), "near-links"))
+    tested = partners
+    for draws, most in MEETINGS if not members.isEmpty() else ():
+        meeting = stored(meetings(members, entries, draws, most).join(tested, ["a", "b"], "left_anti"), "near-pairs")
+        if meeting.isEmpty():
+            break
+        tested = tested.union(meeting)
+        links = links.union(stored(similar(meeting, texts_for(meeting), percent), "near-links"))
         found = components(links)
         members = stored(members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-later")
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
@@ -293,7 +300,7 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     apart = pairs.where("first_few").select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left").where("not (_a <=> _b) or _a is null")
     apart = apart.join(met("a"), "a", "left").join(met("b"), "b", "left").where("_met_a is null or _met_b is null").select("a", "b")
     rest = later_pairs(members, entries, percent)
-    both = stored(apart.union(rest), "near-pairs")
+    both = stored(apart.union(rest).join(tested, ["a", "b"], "left_anti"), "near-pairs")
     found = components(links.union(stored(similar(both, texts_for(both), percent), "near-links")))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
