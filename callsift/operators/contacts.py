@@ -5,6 +5,7 @@ Rows that are equal in every column come from loads that ran twice and count onc
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -101,6 +102,38 @@ def agent_name_map(facts: DataFrame) -> DataFrame:
     return keyed.select("nom_agent", F.first("nom_agent").over(same).alias("agent"), "calls")
 
 
+# The decimal digits of every script but 0-9, and the ASCII digit that each one stands for.
+_OTHER_DIGITS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+_THEIR_VALUES = "".join(str(unicodedata.decimal(c)) for c in _OTHER_DIGITS)
+
+
+def caller_directory(facts: DataFrame, country: str = "33") -> DataFrame:
+    """One row per caller with every way the number was written, so that all calls from it count together.
+
+    Columns: ``caller``, ``numbers`` (the stored digits, in code-point order), ``calls``,
+    ``first_call`` and ``last_call``. Digits of any script are read as 0-9. A number with
+    the ``country`` code, after 00 or not, is the same as the national one: 0033199001234,
+    330199001234 and 0199001234 are one caller. Rows equal in every column count once.
+
+    Calls are added up for each stored number first, so only distinct numbers are compared.
+    """
+    at = F.col("datetime_appel")
+    written = (
+        facts.where(F.col("numero_telephone_clean").isNotNull())
+        .distinct()
+        .groupBy(F.col("numero_telephone_clean").alias("number"))
+        .agg(F.count(F.lit(1)).alias("calls"), F.min(at).alias("first_call"), F.max(at).alias("last_call"))
+    )
+    digits = F.translate("number", _OTHER_DIGITS, _THEIR_VALUES)
+    caller = F.regexp_replace(digits, rf"\A(?:00)?{country}0?([1-9][0-9]{{8}})\z", "0$1")
+    return written.groupBy(caller.alias("caller")).agg(
+        F.array_sort(F.collect_list("number")).alias("numbers"),
+        F.sum("calls").alias("calls"),
+        F.min("first_call").alias("first_call"),
+        F.max("last_call").alias("last_call"),
+    )
+
+
 def date_order_by_file(values: DataFrame) -> DataFrame:
     """Per file, whether its slashed dates are day first or month first, and how many the standard reading gets wrong.
 

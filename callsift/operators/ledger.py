@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions import typing as ty
 from callsift.schema import CLEAN_CALL_COLUMNS
 
 
@@ -40,6 +41,32 @@ def ledger_reconciliation(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def restated_weeks(facts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Weeks whose exports must be sent again, as files with some of their calls were imported late.
+
+    Columns: ``iso_year``, ``semaine``, ``calls``, ``late_calls``, ``late_files`` and
+    ``last_import`` (of the late files). A week is complete on the Monday after it, when
+    Sunday's file is loaded; a file recorded on the Tuesday (UTC) or later is late for it.
+    Rows equal in every column count once; files missing from the ledger don't count.
+
+    Calls are added up for each file and week before they meet the ledger.
+    """
+    day = F.col("date_appel")
+    monday = F.date_sub(day, F.weekday(day))
+    per_file = facts.where(day.isNotNull()).distinct().groupBy(F.col("source_file").alias("file_name"), monday.alias("monday"))
+    counted = per_file.agg(F.count(F.lit(1)).alias("n")).join(ledger.select("file_name", "imported_at"), "file_name")
+    tuesday_after = (F.unix_date("monday") + 8).cast("bigint") * 86_400_000_000
+    late = F.unix_micros("imported_at") >= tuesday_after
+    weeks = counted.groupBy("monday").agg(
+        F.sum("n").alias("calls"),
+        F.sum(F.when(late, F.col("n"))).alias("late_calls"),
+        F.count(F.when(late, 1)).alias("late_files"),
+        F.max(F.when(late, F.col("imported_at"))).alias("last_import"),
+    )
+    week = ty.iso_year("monday").alias("iso_year"), ty.iso_week("monday").alias("semaine")
+    return weeks.where("late_files > 0").select(*week, "calls", "late_calls", "late_files", "last_import")
+
+
 def import_delay(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per recorded file name that landed: first landing, recording time and the delay.
 

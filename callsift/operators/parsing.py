@@ -29,9 +29,10 @@ def with_encoding(files: DataFrame) -> DataFrame:
     return files.withColumn("encoding", en.encoding_of("content"))
 
 
-def decoded(files: DataFrame, lossy: bool = False) -> DataFrame:
-    """Adds ``encoding`` and ``text`` (byte-order mark removed)."""
-    return with_encoding(files).withColumn("text", en.decode_text("content", "encoding", lossy=lossy))
+def decoded(files: DataFrame, lossy: bool = False, encoding: str | None = None) -> DataFrame:
+    """Adds ``encoding`` (the declared one, else what the bytes tell) and ``text`` (byte-order mark removed)."""
+    known = with_encoding(files) if encoding is None else files.withColumn("encoding", en.declared_encoding("content", encoding))
+    return known.withColumn("text", en.decode_text("content", "encoding", lossy=lossy))
 
 
 def header_fields(text: Column | str, escape: bool = False) -> Column:
@@ -63,7 +64,7 @@ def parse_files(files: DataFrame, profile: str | Profile = STANDARD) -> DataFram
     the size of its text); fields are split one record per row after the explode.
     """
     profile = get_profile(profile)
-    df = decoded(files, lossy=profile.lossy_decode).drop("content")
+    df = decoded(files, lossy=profile.lossy_decode, encoding=profile.encoding).drop("content")
     if profile.cut_lines_at_comment:
         df = cut_at_comment(df)
     esc = profile.backslash_escape

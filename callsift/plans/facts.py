@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsift.operators import contacts, dedupe, filters, ledger, reports, requests
+from callsift.operators import contacts, dedupe, filters, ledger, reports, requests, staffing
 from callsift.sources import tables
 
 
@@ -83,6 +83,21 @@ def agent_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.agent_name_map(_facts(spark, data_dir))
 
 
+def caller_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per caller, with every way the number was written."""
+    return contacts.caller_directory(_facts(spark, data_dir))
+
+
+def staffing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents needed per short number and half hour of the week."""
+    return staffing.staffing_plan(_facts(spark, data_dir))
+
+
+def restated_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks that got calls from files imported after the week was complete."""
+    return ledger.restated_weeks(_facts(spark, data_dir), tables.import_ledger(spark, data_dir))
+
+
 def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_callers(_facts(spark, data_dir))
 
