@@ -8,6 +8,8 @@ printable characters in 0x80-0x9F are then mapped by ``translate``.
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ UTF8 = "utf-8"
 UTF8_SIG = "utf-8-sig"
 UTF16 = "utf-16"
 CP1252 = "cp1252"
+LATIN1 = "iso8859-1"
 
 # The bytes 0x80-0x9F that Windows-1252 maps to printable characters, taken from
 # Python's own codec table. The other five (81, 8D, 8F, 90, 9D) are undefined there.
@@ -51,6 +54,22 @@ def encoding_of(content: Column | str) -> Column:
     )
 
 
+def declared_encoding(content: Column | str, name: str) -> Column:
+    """The encoding that a caller declares, in place of :func:`encoding_of`; NULL for no bytes.
+
+    Any of Python's names for UTF-8, UTF-16, Windows-1252 and Latin-1 will do. A UTF-8
+    byte-order mark is taken off, declared or not.
+    """
+    known = codecs.lookup(name).name
+    if known not in (UTF8, UTF8_SIG, UTF16, CP1252, LATIN1):
+        raise ValueError(f"files cannot be read as {name!r}")
+    content = _col(content)
+    label = F.lit(known)
+    if known in (UTF8, UTF8_SIG):
+        label = F.when(F.hex(F.substring(content, 1, 3)) == "EFBBBF", F.lit(UTF8_SIG)).otherwise(F.lit(UTF8))
+    return F.when(F.octet_length(content) > 0, label)
+
+
 def utf8_replacing(content: Column) -> Column:
     """Bytes read as UTF-8, one U+FFFD per maximal invalid subpart."""
     return F.make_valid_utf8(content.cast("string"))
@@ -92,6 +111,7 @@ def decode_text(content: Column | str, encoding: Column | str, lossy: bool = Fal
         F.when(encoding.isin(UTF8, UTF8_SIG), utf8)
         .when(encoding == UTF16, utf16_text(content, lossy))
         .when(encoding == CP1252, cp1252_text(content, drop_undefined=lossy))
+        .when(encoding == LATIN1, F.decode(content, "ISO-8859-1"))
     )
 
 

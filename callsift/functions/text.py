@@ -7,6 +7,7 @@ runs inside whole-stage code generation on the executors.
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,6 +104,16 @@ def sanitize_name(c: Column | str) -> Column:
     return F.regexp_replace(underscored, "[^0-9a-z_]", "")
 
 
+# Letters that are an ASCII letter with marks (é), and those letters without the marks (e).
+_MARKED = "".join(c for c in map(chr, range(0x80, 0x3000)) if unicodedata.normalize("NFD", c)[0] < "\x80")
+_UNMARKED = "".join(unicodedata.normalize("NFD", c)[0] for c in _MARKED)
+
+
+def sanitize_accented_name(c: Column | str) -> Column:
+    """As :func:`sanitize_name`, but letters lose their accents first: 'Durée appel' gives 'duree_appel'."""
+    return sanitize_name(F.regexp_replace(F.translate(_col(c), _MARKED, _UNMARKED), r"\p{M}+", ""))
+
+
 def sanitize_name_py(name: str) -> str:
     """Driver-side twin of :func:`sanitize_name`, for renaming a DataFrame's schema."""
     s = name.strip(_PY_WHITESPACE).lower().replace(" ", "_").replace("-", "_")

@@ -17,7 +17,7 @@ not stop the others.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -185,6 +185,7 @@ def load_files(
     include_comment: bool = False,
     initial_facts: DataFrame | None = None,
     next_copy: bool = False,
+    encoding: str | None = None,
 ) -> DataFrame:
     """Load new landed files into the fact table; return the per-file load report.
 
@@ -199,11 +200,14 @@ def load_files(
 
     ``include_comment`` keeps a comment column (any case) in a table whose schema has
     ``commentaire``; free text may hold separators, so long rows are then dropped. With
-    ``next_copy``, a file that cannot load gives way to the next file of its name.
+    ``next_copy``, a file that cannot load gives way to the next file of its name. All files
+    are read in the ``encoding`` given, if any; otherwise each one's bytes decide.
     """
     profile = get_profile(profile)
     if include_comment:
-        profile = Profile(**{**profile.__dict__, "drop_long_rows": True})
+        profile = replace(profile, drop_long_rows=True)
+    if encoding is not None:
+        profile = replace(profile, encoding=encoding)
     schema = FACT_WITH_COMMENT_SCHEMA if include_comment else FACT_SCHEMA
     fs.seed(spark, targets.table, targets.ledger, initial_ledger, initial_facts, schema)
     ledger = fs.read_ledger(spark, targets.ledger)

@@ -15,9 +15,10 @@ from callsift.plans import staged as staged_sql
 from callsift.operators.dedupe import first_staged_copies
 from callsift.operators.files import is_csv_name, is_site_folder, utc_date
 from callsift.plans.ingest import LoadTargets, load_files, report_columns
+from callsift.plans.recovery import RECOVERED_SCHEMA, recover_files
 from callsift.plans.scheduled import daily_load, folder_load
 from callsift.profiles import LINE_CUT, STANDARD
-from callsift.schema import FACT_COLUMNS
+from callsift.schema import CLEAN_CALL_COLUMNS, COMMENT_COLUMN, FACT_COLUMNS, FACT_WITH_COMMENT_SCHEMA
 from callsift.session import new_run_dir
 from callsift.sinks import facts as fs
 from callsift.sources import tables
@@ -56,6 +57,34 @@ def ingest_raw_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.read_fact_table(spark, targets.table)
 
 
+def ingest_with_comments(spark: SparkSession, data_dir: str, encoding: str | None = None) -> DataFrame:
+    """Load every new landed CSV file with the agents' comments; slashed dates are day first.
+
+    Records with more fields than their header go to a table of rejects beside the facts.
+    """
+    run = new_run_dir(spark, "ingest_with_comments")
+    targets = LoadTargets.under(run)
+    load_files(
+        spark,
+        tables.drop_files(spark, data_dir),
+        targets,
+        initial_ledger=tables.import_ledger(spark, data_dir),
+        dayfirst=True,
+        rejects=f"{run}/rejects",
+        include_comment=True,
+        encoding=encoding,
+    )
+    rows = fs.read_fact_table(spark, targets.table, FACT_WITH_COMMENT_SCHEMA)
+    return rows.select(*CLEAN_CALL_COLUMNS, COMMENT_COLUMN, "source_file")
+
+
+def recover_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed CSV files whose header an ordinary load refuses; the rows it added."""
+    targets = LoadTargets.under(new_run_dir(spark, "recover_rejected_files"))
+    recover_files(spark, tables.drop_files(spark, data_dir), targets, initial_ledger=tables.import_ledger(spark, data_dir))
+    return fs.read_fact_table(spark, targets.table, RECOVERED_SCHEMA)
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate CSV file: success, skipped or error, with rows and encoding."""
     _, report = _run(spark, data_dir, "load_report")

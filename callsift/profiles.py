@@ -18,12 +18,15 @@ from callsift.functions.text import LINE_CUT_NULL_TOKENS, STANDARD_NULL_TOKENS
 
 @dataclass(frozen=True)
 class Profile:
+    """How files are read. Without ``encoding``, each file's bytes decide its encoding."""
+
     name: str
     null_tokens: tuple[str, ...]
     backslash_escape: bool
     cut_lines_at_comment: bool
     drop_long_rows: bool
     lossy_decode: bool
+    encoding: str | None = None
 
 
 STANDARD = Profile(

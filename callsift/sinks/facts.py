@@ -113,13 +113,13 @@ def rows_per_loaded_file(spark: SparkSession, table: str, load_id: str) -> DataF
     return _load_rows(spark, table, [load_id]).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def read_fact_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table read with its stored schema, in table column order.
+def read_fact_table(spark: SparkSession, table: str, default: T.StructType = FACT_SCHEMA) -> DataFrame:
+    """The table read with its stored schema, in table column order; empty with ``default`` if nothing was loaded.
 
     Of a table that loads add to, the rows of recorded loads; a file's rows from before the
     first load give way to those of the load that recorded it.
     """
-    schema = stored_schema(spark, table)
+    schema = stored_schema(spark, table, default)
     ledger = read_small_text(spark, f"{table}/{LEDGER_FILE}")
     if ledger is None:
         if not path_exists(spark, table):
