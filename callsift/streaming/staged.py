@@ -25,6 +25,8 @@ from callsift.profiles import STANDARD, Profile
 from callsift.session import is_directory, path_exists
 from callsift.sinks import facts as fs
 
+SLICES = 64
+
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of newly arriving files.
@@ -67,28 +69,30 @@ def dedupe_stream(lines: DataFrame, output: str, checkpoint: str, available_now:
     """Keep the first arrival of each staged record, however late its copies come.
 
     Per micro-batch: the earliest copy per record within the batch, minus records an
-    earlier batch already kept. The kept rows are the state; they are partitioned by
-    source file, so the look-up only reads the files the batch touches.
+    earlier batch already kept. The kept rows are the state; source files are dealt over
+    ``SLICES`` folders, so the look-up only reads the folders of files the batch touches, and
+    a batch writes few files however many source files it brings.
     """
     cols = ["line_id", *RECORD_KEY, "landed_at"]
+    slice_of = F.pmod(F.crc32(F.col("source_file").cast("binary")), F.lit(SLICES)).cast("int").alias("_slice")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = first_staged_copies(batch.select(*cols))
         if path_exists(spark, output):
             # With its schema given, a folder that a stopped first write left empty reads as no rows.
-            schema = T.StructType([*firsts.schema, T.StructField("_batch", T.LongType())])
-            kept = spark.read.schema(schema).parquet(output).where(F.col("_batch") < batch_id).select(*RECORD_KEY)
+            schema = T.StructType([*firsts.schema, T.StructField("_slice", T.IntegerType()), T.StructField("_batch", T.LongType())])
+            kept = spark.read.schema(schema).parquet(output).where(F.col("_batch") < batch_id).select(*RECORD_KEY, "_slice")
             # A semi join on the partition column lets Spark prune the kept table to the
-            # files this batch touches (dynamic partition pruning) before the anti join.
-            touched = batch.select("source_file").distinct()
-            seen = kept.join(touched, "source_file", "left_semi")
+            # slices this batch touches (dynamic partition pruning) before the anti join.
+            touched = batch.select(slice_of).distinct()
+            seen = kept.join(touched, "_slice", "left_semi")
             firsts = firsts.join(seen, list(RECORD_KEY), "left_anti")
         (
-            _batch_partition(firsts, batch_id)
+            _batch_partition(firsts.select("*", slice_of).hint("rebalance", "_slice"), batch_id)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file", "_batch")
+            .partitionBy("_slice", "_batch")
             .parquet(output)
         )
 

@@ -75,6 +75,15 @@ def test_dedupe_stream_recognises_late_copies(spark, sf001):
     assert same(st.read_deduped(spark, out), want)
 
 
+def test_dedupe_stream_writes_few_files_for_many_source_files(spark):
+    src, out, ckpt = folders(spark)
+    lines = spark.range(3000).selectExpr("id line_id", "concat('f', id % 600, '.csv') source_file", "id % 5 line_no", "timestamp_seconds(id) landed_at")
+    lines.write.parquet(src)
+    st.run_to_end(st.dedupe_stream(st.read_stream(spark, src, lines.schema), out, ckpt))
+    assert len(spark.read.parquet(out).inputFiles()) <= 2 * st.SLICES
+    assert same(st.read_deduped(spark, out), first_staged_copies(lines))
+
+
 def test_calls_per_day_stream_counts_late_lines(spark, sf001):
     lines, early, late = waves(spark, sf001)
     src, out, ckpt = folders(spark)
