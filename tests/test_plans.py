@@ -3,10 +3,12 @@ shuffles, and loads read file bytes only for files they try."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 from callsift.operators.cleaning import clean_calls
 from callsift.plans import exports, facts, landing
+from callsift.session import work_root
 
 
 def plan(df) -> str:
@@ -56,6 +58,9 @@ def test_date_filter_prunes_fact_table_partitions(spark, sf001):
 def test_range_exports_write_parallel_parts(spark, sf001, tmp_path):
     spark.read.parquet(os.path.join(sf001, "call_facts.parquet")).repartition(8).write.parquet(f"{tmp_path}/call_facts.parquet")
     for job in (exports.export_by_date_job, exports.export_by_week_job, exports.export_by_week_text_job, exports.export_week_job):
+        before = set(glob.glob(f"{work_root(spark)}/callsift-runs/csv-parts-*"))
         rows = job(spark, str(tmp_path))
-        assert len(rows.inputFiles()) > 1
+        (parts,) = set(glob.glob(f"{work_root(spark)}/callsift-runs/csv-parts-*")) - before
+        assert len(glob.glob(f"{parts}/part-*")) > 1
+        assert [os.path.basename(f).split("_")[0] for f in rows.inputFiles()] == ["export"]
         assert rows.count() == job(spark, sf001).count()
