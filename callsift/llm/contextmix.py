@@ -4,8 +4,7 @@ Every byte is predicted bit by bit. For each of the last 0 to 4 bytes as context
 training documents tell how often a zero or a one followed. The predictions are combined
 in the logistic domain by weights that depend on a gate (the bit's place and the longest
 context that has been seen), and an adaptive probability map refines the mix. Counts
-cover every training document; weights and map are learned online, example by example in
-small steps, on a bounded sample whose own occurrences are taken out of the counts.
+cover every training document, and weights and map are fitted on every byte of them.
 
 The probability of a byte depends on the four before it only. So a table of all distinct
 five-byte strings, which grows with the corpus, holds all counts, and each string's
@@ -108,15 +107,15 @@ def _context() -> Column:
 
 
 def _by_context(table: DataFrame) -> DataFrame:
-    return table.select("gram", "n", "uses").repartition(_context()).sortWithinPartitions(_context())
+    return table.select("gram", "n", "uses").repartition(_context()).sortWithinPartitions(_context(), "gram")
 
 
-def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``gram``, ``uses`` and the paths of the two longest orders, from rows sorted by context; no context is cut."""
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``gram``, ``n``, ``uses`` and the paths of the two longest orders, from rows sorted by context; no context is cut."""
 
-    def counted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def counted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         gram, n, uses = rows
-        return gram, uses, np.stack([_paths(_sums(gram[n > 0], n[n > 0], k), gram, k) for k in range(SHORT, ORDERS)])
+        return gram, n, uses, np.stack([_paths(_sums(gram[n > 0], n[n > 0], k), gram, k) for k in range(SHORT, ORDERS)])
 
     rows = np.zeros((3, 0), np.int64)
     for batch in batches:
@@ -131,6 +130,10 @@ def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
         yield counted(rows)
 
 
+def _all_paths(short: list[tuple[np.ndarray, np.ndarray]], gram: np.ndarray, long: np.ndarray) -> np.ndarray:
+    return np.concatenate((np.stack([_paths(short[k], gram, k) for k in range(SHORT)]), long))
+
+
 def context_counts(table: DataFrame, short: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> np.ndarray:
     """The paths of all orders for some strings of the table, given sorted."""
     spark = table.sparkSession
@@ -139,7 +142,7 @@ def context_counts(table: DataFrame, short: list[tuple[np.ndarray, np.ndarray]],
     shared = spark.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gram, _, paths in _whole_contexts(batches):
+        for gram, _, _, paths in _whole_contexts(batches):
             some = np.isin(gram, shared.value)
             rows = np.ascontiguousarray(paths[:, :, some].transpose(2, 0, 1)).reshape(some.sum(), -1)
             yield pa.RecordBatch.from_arrays([pa.array(gram[some]), pa.array([r.tobytes() for r in rows], pa.binary())], ["gram", "paths"])
@@ -176,26 +179,72 @@ def _place(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, at - low
 
 
-def train_mixer(sample: list[np.ndarray], known: np.ndarray, paths: np.ndarray, rate: float = 0.02, step: int = 512) -> ContextMix:
-    """Learn weights and map online on the strings of sample texts that are part of the counts.
+def _slopes(gram: np.ndarray, n: np.ndarray, paths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each gate the gradient, the curvature and the loss of its weights over all occurrences, in one row."""
+    out = np.zeros((len(weights), ORDERS * (ORDERS + 1) + 1))
+    for bit in range(8):
+        lean, seen, one = _inputs(paths, gram, bit, own=1)
+        gate, x = _mixed(lean, seen, bit, weights)
+        p = 1 / (1 + np.exp(-x))
+        for g in np.unique(gate):
+            at = gate == g
+            near, count, q, hit = lean[:, at], n[at], p[at], one[at]
+            loss = -count @ np.log(np.where(hit == 1, q, 1 - q))
+            out[g] += np.concatenate((near @ (count * (hit - q)), ((near * (count * q * (1 - q))) @ near.T).ravel(), [loss]))
+    return out
 
-    ``paths`` holds the counts of the distinct strings ``known``.
+
+def _outcomes(gram: np.ndarray, n: np.ndarray, paths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each gate and step of the map, how many occurrences fell there, and how many of their bits were ones."""
+    out = np.zeros((2, len(weights), _STEPS))
+    for bit in range(8):
+        lean, seen, one = _inputs(paths, gram, bit, own=1)
+        gate, x = _mixed(lean, seen, bit, weights)
+        low, part = _place(x)
+        for at, share in ((low, n * (1 - part)), (low + 1, n * part)):
+            np.add.at(out[0], (gate, at), share)
+            np.add.at(out[1], (gate, at), share * one)
+    return out
+
+
+def train_mixer(table: DataFrame, short: list[tuple[np.ndarray, np.ndarray]], passes: int = 6) -> ContextMix:
+    """Fit weights and map on every byte of the documents to learn from, each one's own occurrence taken out of the counts.
+
+    All occurrences of a string are the same example, so a pass over the table of strings is one
+    over the whole training text. Weights take Newton steps, and half of one that made a gate
+    worse; tasks send back sums of fixed size.
     """
-    weights = np.full((8 * ORDERS, ORDERS), 0.3)
-    refined = np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, _STEPS))), (8 * ORDERS, 1))
-    for text in sample:
-        for first in range(0, len(text), step):
-            gram = text[first : first + step]
-            counts = paths[:, :, np.searchsorted(known, gram)]
-            for bit in range(8):
-                lean, seen, one = _inputs(counts, gram, bit, own=1)
-                gate, x = _mixed(lean, seen, bit, weights)
-                error = one - 1 / (1 + np.exp(-x))
-                np.add.at(weights, gate, rate * (error * lean).T / np.sqrt(np.bincount(gate, minlength=len(weights))[gate])[:, None])
-                low, part = _place(x)
-                for at, share in ((low, 1 - part), (low + 1, part)):
-                    np.add.at(refined, (gate, at), 0.01 * share * (one - refined[gate, at]))
-    return ContextMix(weights, np.clip(refined, 1e-6, 1 - 1e-6))
+    shared = table.sparkSession.sparkContext.broadcast(short)
+
+    def over_text(part, weights: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(0)
+            for gram, n, _, long in _whole_contexts(batches):
+                some = n > 0
+                if some.any():
+                    gram, n, long = gram[some], n[some], long[:, :, some]
+                    found = part(gram, n, _all_paths(shared.value, gram, long), weights)
+                    total = total + found if total.size else found
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()] if total.size else [], pa.binary())], ["total"])
+
+        parts = [np.frombuffer(r["total"]) for r in _by_context(table).mapInArrow(run, "total binary").collect()]
+        return np.sum(parts, axis=0) if parts else part(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((ORDERS, 9, 0), np.int64), weights).ravel()
+
+    start = np.full((8 * ORDERS, ORDERS), 0.3)
+    weights, best, least = start, start, np.full(len(start), np.inf)
+    for _ in range(passes):
+        sums = over_text(_slopes, weights).reshape(len(start), -1)
+        # Gates with few examples stay near the start.
+        loss = sums[:, -1] + ((weights - start) ** 2).sum(axis=1) / 2
+        curve = sums[:, ORDERS:-1].reshape(-1, ORDERS, ORDERS) + np.eye(ORDERS)
+        step = np.linalg.solve(curve, (sums[:, :ORDERS] - (weights - start))[:, :, None])[:, :, 0]
+        better = loss <= least
+        best, least = np.where(better[:, None], weights, best), np.minimum(loss, least)
+        weights = np.where(better[:, None], weights + step, (weights + best) / 2)
+    best = best.round(6)  # the order of sums doesn't show
+    seen, ones = over_text(_outcomes, best).reshape(2, len(start), _STEPS)
+    untrained = 1 / (1 + np.exp(-np.linspace(-12, 12, _STEPS)))
+    return ContextMix(best, np.clip((ones + untrained) / (seen + 1), 1e-6, 1 - 1e-6))
 
 
 def log2_probability(model: ContextMix, gram: np.ndarray, paths: np.ndarray) -> np.ndarray:
@@ -211,22 +260,17 @@ def log2_probability(model: ContextMix, gram: np.ndarray, paths: np.ndarray) ->
     return out
 
 
-def gram_scores(table: DataFrame, sample: list[bytes]) -> DataFrame:
-    """``gram``, ``uses`` and ``bits``, the log2 probability of its last byte, for every string of the table.
-
-    The mixer learns from ``sample``, beginnings of documents that are part of the counts.
-    """
+def gram_scores(table: DataFrame) -> DataFrame:
+    """``gram``, ``uses`` and ``bits``, the log2 probability of its last byte, for every string of the table."""
     short = short_contexts(table)
-    texts = [grams(np.frombuffer(t, np.uint8), np.array([0, len(t)])) for t in sample]
-    known = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]))
-    model = train_mixer(texts, known, context_counts(table, short, known) if len(known) else np.zeros((ORDERS, 9, 0), np.int64))
+    model = train_mixer(table, short)
     shared = table.sparkSession.sparkContext.broadcast((short, vars(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short, parts = shared.value
-        for gram, uses, long in _whole_contexts(batches):
-            paths = np.concatenate((np.stack([_paths(short[k], gram, k) for k in range(SHORT)]), long))
-            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(uses), pa.array(log2_probability(ContextMix(**parts), gram, paths))], ["gram", "uses", "bits"])
+        for gram, _, uses, long in _whole_contexts(batches):
+            bits = log2_probability(ContextMix(**parts), gram, _all_paths(short, gram, long))
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(uses), pa.array(bits)], ["gram", "uses", "bits"])
 
     return _by_context(table).mapInArrow(run, "gram bigint, uses bigint, bits double")
 

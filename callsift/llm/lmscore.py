@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm.contextmix import count_grams, frequent_grams, gram_scores, look_up
-from callsift.llm.tables import read_table, stored, text_of, utf8
+from callsift.llm.tables import read_table, stored, utf8
 from callsift.llm.wordhash import text_bytes, word_hashes
 
 FOLDS, HELD_OUT = 7, 2
@@ -43,13 +43,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(utf8()).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_documents(docs: DataFrame, sample_docs: int = 300, sample_chars: int = 1_500) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Per document: ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte``.
 
     Scores are log10 probabilities of the whole text. A null text counts as empty: one end
     mark, score 0 and no bits per byte. Without training documents every word is unknown.
-    Rows are returned one for one. Only the mixer's few weights are fitted on a sample,
-    the beginnings of ``sample_docs`` training documents; all counts cover all of them.
+    Rows are returned one for one. Counts and the mixer's weights come from all training documents.
     """
     spark = docs.sparkSession
     train = docs.where(~held_out())
@@ -57,9 +56,8 @@ def score_documents(docs: DataFrame, sample_docs: int = 300, sample_chars: int =
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     order = np.argsort(top["word"].to_numpy())
-    sample = train.select("doc_id", F.substring(text_of(), 1, sample_chars).alias("text")).orderBy(F.xxhash64("doc_id"), "text").limit(sample_docs).collect()
     table = stored(count_grams(docs, held_out()), "lm-grams")
-    grams = stored(gram_scores(table, [r["text"].encode() for r in sample if r["text"]]), "lm-gram-scores")
+    grams = stored(gram_scores(table), "lm-gram-scores")
     shared = spark.sparkContext.broadcast((top["word"].to_numpy()[order], top["n"].to_numpy()[order], *frequent_grams(grams)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
