@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -134,6 +135,12 @@ class PieceEncoder:
         return out, ends[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str, special_names: bool) -> PieceEncoder:
+    """The encoder of this process: later tasks find the pieces that earlier ones met."""
+    return PieceEncoder(load_tokenizer(definition, special_names))
+
+
 def encoded(column: pa.Array, encoder: PieceEncoder) -> Iterator[np.ndarray]:
     """Token ids of each text of a binary column, some megabytes at a time."""
     data, offsets = text_bytes(column)
@@ -188,7 +195,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, special_nam
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         definition, dictionary = shared.value
-        encoder = PieceEncoder(load_tokenizer(definition, special_names))
+        encoder = piece_encoder(definition, special_names)
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         fs, root = file_system(folder)
         shard, offset, before = TaskContext.get().partitionId(), 32, 0
