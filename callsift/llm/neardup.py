@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callsift.llm.components import components
+from callsift.llm.components import components, joined
 from callsift.llm.tables import read_table, stored, utf8
 from callsift.llm.wordhash import mix, shingle_hashes, word_hashes
 
@@ -279,8 +279,7 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     # First each node with the partner it shares most buckets with.
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
     partners = stored(pairs.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("a", "b"), "near-partners")
-    links = stored(similar(partners, texts_for(partners), percent), "near-links")
-    found = components(links)
+    found = components(similar(partners, texts_for(partners), percent))
 
     # Then what is still apart: members of large buckets by their rarest shingles, all others pair by pair.
     large = shared.where("sketch is not null").select(F.col("a").alias("node"), F.col("b").alias("signature"), "sketch")
@@ -292,8 +291,7 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
         if meeting.isEmpty():
             break
         tested = tested.union(meeting)
-        links = links.union(stored(similar(meeting, texts_for(meeting), percent), "near-links"))
-        found = components(links)
+        found = joined(found, similar(meeting, texts_for(meeting), percent))
         members = stored(members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-later")
     of = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
     met = lambda side: members.select(F.col("node").alias(side), F.lit(True).alias(f"_met_{side}"))
@@ -301,7 +299,7 @@ def grouped(docs: DataFrame, percent: int) -> DataFrame:
     apart = apart.join(met("a"), "a", "left").join(met("b"), "b", "left").where("_met_a is null or _met_b is null").select("a", "b")
     rest = later_pairs(members, entries, percent)
     both = stored(apart.union(rest).join(tested, ["a", "b"], "left_anti"), "near-pairs")
-    found = components(links.union(stored(similar(both, texts_for(both), percent), "near-links")))
+    found = joined(found, similar(both, texts_for(both), percent))
     return signed.join(found, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
